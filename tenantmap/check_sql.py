@@ -12,5 +12,18 @@ _ROOT = Path(__file__).resolve().parent
 
 
 def all_queries() -> dict[str, str]:
-    """Query name -> SQL text, for every ``.sql`` file in the package."""
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(_ROOT.rglob("*.sql"))}
+    """Query name -> SQL text, for every ``.sql`` file in the package.
+
+    A query may use the result of another one by writing ``{name}`` where that query's
+    SQL goes, e.g. ``WITH n AS ({build_nodes})``.
+    """
+    texts = {p.stem: p.read_text(encoding="utf-8").strip() for p in sorted(_ROOT.rglob("*.sql"))}
+
+    def expand(text: str, depth: int = 0) -> str:
+        for name, other in texts.items():
+            token = "{" + name + "}"
+            if token in text:
+                text = text.replace(token, expand(other, depth + 1) if depth < 4 else other)
+        return text
+
+    return {name: expand(text) for name, text in texts.items()}
