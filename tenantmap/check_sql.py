@@ -15,7 +15,8 @@ def all_queries() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in the package.
 
     A query may use the result of another one by writing ``{name}`` where that query's
-    SQL goes, e.g. ``WITH n AS ({build_nodes})``.
+    SQL goes, e.g. ``WITH n AS ({build_nodes})``. Files whose name starts with ``_`` are
+    shared parts only and state no query of their own.
     """
     texts = {p.stem: p.read_text(encoding="utf-8").strip() for p in sorted(_ROOT.rglob("*.sql"))}
 
@@ -26,4 +27,4 @@ def all_queries() -> dict[str, str]:
                 text = text.replace(token, expand(other, depth + 1) if depth < 4 else other)
         return text
 
-    return {name: expand(text) for name, text in texts.items()}
+    return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
