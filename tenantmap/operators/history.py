@@ -194,6 +194,17 @@ def _paired_rows(snapshots: DataFrame) -> DataFrame:
     return as_new.unionByName(as_old)
 
 
+def change_history_of_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Change sets of the given export pairs ``old_ts, new_ts`` over raw export rows."""
+    rows = clean_rows(snapshots)
+    as_new = rows.join(pairs.withColumnRenamed("new_ts", "snapshot_ts"), "snapshot_ts").select(
+        "old_ts", F.col("snapshot_ts").alias("new_ts"), "id", F.lit("new").alias("side"), _kept().alias("r"))
+    as_old = rows.join(pairs.withColumnRenamed("old_ts", "snapshot_ts"), "snapshot_ts").select(
+        F.col("snapshot_ts").alias("old_ts"), "new_ts", "id", F.lit("old").alias("side"), _kept().alias("r"))
+    grouped = _group_sides(as_new.unionByName(as_old), ["old_ts", "new_ts", "id"])
+    return _classified(grouped, ["old_ts", "new_ts"])
+
+
 def change_history(snapshots: DataFrame) -> DataFrame:
     """The change set of every pair of consecutive exports, in one job.
 

@@ -3,7 +3,8 @@
 Layout below a root folder:
 
 ``snapshots/snapshot=<yyyyMMdd'T'HHmm>/``  Parquet rows of one export
-``markers/<yyyyMMdd'T'HHmm>.json``         written after the export's data is complete
+``markers/``                               one JSON record per completed export, appended
+                                           after the export's data is written
 ``changes/pair=<new> VS <old>/``           JSON change set of one export pair
 
 A second export in the same minute replaces the first (dynamic partition overwrite).
@@ -43,7 +44,7 @@ def write_export(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetim
      .partitionBy("snapshot").parquet(os.path.join(root, "snapshots")))
     n = spark.read.parquet(os.path.join(root, "snapshots")).where(F.col("snapshot") == stamp).count()
     marker = spark.createDataFrame([(ts, stamp, n)], MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(os.path.join(root, "markers", f"{stamp}.json"))
+    marker.coalesce(1).write.mode("append").json(os.path.join(root, "markers"))
 
 
 def read_export(spark: SparkSession, root: str, stamp: str) -> DataFrame:
@@ -52,8 +53,9 @@ def read_export(spark: SparkSession, root: str, stamp: str) -> DataFrame:
 
 
 def list_markers(spark: SparkSession, root: str) -> DataFrame:
-    """Completed exports: ``snapshot_ts, stamp, n_rows``."""
-    return spark.read.schema(MARKER_SCHEMA).json(os.path.join(root, "markers", "*.json"))
+    """Completed exports: ``snapshot_ts, stamp``, one row per export."""
+    return (spark.read.schema(MARKER_SCHEMA).json(os.path.join(root, "markers"))
+            .groupBy("snapshot_ts", "stamp").agg(F.max("n_rows").alias("n_rows")))
 
 
 def pair_name(old_ts: dt.datetime, new_ts: dt.datetime) -> str:
