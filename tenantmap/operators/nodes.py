@@ -86,10 +86,17 @@ def _member_ids(users: DataFrame) -> DataFrame:
                     F.col("display_name").alias("name")))
 
 
-def user_nodes(users: DataFrame, active: DataFrame) -> DataFrame:
+def _once(df: DataFrame, dedupe: bool) -> DataFrame:
+    return df.distinct() if dedupe else df
+
+
+def user_nodes(users: DataFrame, active: DataFrame, dedupe: bool = True) -> DataFrame:
     """User nodes per workspace: ``workspace_id, id, name``; one person with two roles
-    gives two ids, and identifiers without ``@`` give none."""
-    return in_workspaces(_member_ids(users), active).distinct()
+    gives two ids, and identifiers without ``@`` give none.
+
+    ``dedupe=False`` leaves repeated rows for a caller that removes them later (the
+    node table does, once, over all node types)."""
+    return _once(in_workspaces(_member_ids(users), active), dedupe)
 
 
 def workspace_nodes(active: DataFrame, users: DataFrame) -> DataFrame:
@@ -101,9 +108,9 @@ def workspace_nodes(active: DataFrame, users: DataFrame) -> DataFrame:
             .select("id", "name", F.coalesce("relatives", _empty_list()).alias("relatives")))
 
 
-def dataflow_nodes(dataflows: DataFrame, active: DataFrame) -> DataFrame:
+def dataflow_nodes(dataflows: DataFrame, active: DataFrame, dedupe: bool = True) -> DataFrame:
     """One node per dataflow of an active workspace, parented by that workspace."""
-    return (in_workspaces(dataflows.select("workspace_id", "id", "name"), active).distinct()
+    return (_once(in_workspaces(dataflows.select("workspace_id", "id", "name"), active), dedupe)
             .withColumn("parent", F.array("workspace_id")))
 
 
@@ -136,14 +143,14 @@ def upstream_rollup(upstream: DataFrame) -> DataFrame:
                  id_set("dataflow_workspace_id").alias("dataflow_workspace_ids")))
 
 
-def dataset_nodes(datasets: DataFrame, upstream: DataFrame, active: DataFrame) -> DataFrame:
+def dataset_nodes(datasets: DataFrame, upstream: DataFrame, active: DataFrame, dedupe: bool = True) -> DataFrame:
     """Dataset nodes.
 
     Parents are the workspaces of the upstream dataflows, or the own workspace when
     there are none (a dataset fed only from other workspaces has no link to its own).
     Relatives are the configured owner, when known, then the upstream dataflows.
     """
-    own = in_workspaces(datasets.select("workspace_id", "id", "name", "configured_by"), active).distinct()
+    own = _once(in_workspaces(datasets.select("workspace_id", "id", "name", "configured_by"), active), dedupe)
     rollup = upstream_rollup(in_workspaces(upstream, active)).withColumnRenamed("dataset_id", "id")
     joined = own.join(rollup, ["workspace_id", "id"], "left")
     owner = F.when(F.col("configured_by").isNotNull(), F.array("configured_by")).otherwise(_empty_list())
@@ -155,9 +162,9 @@ def dataset_nodes(datasets: DataFrame, upstream: DataFrame, active: DataFrame) -
     )
 
 
-def report_nodes(reports: DataFrame, active: DataFrame) -> DataFrame:
+def report_nodes(reports: DataFrame, active: DataFrame, dedupe: bool = True) -> DataFrame:
     """Report nodes parented by their workspace and then their dataset, when bound."""
-    own = in_workspaces(reports.select("workspace_id", "id", "name", "dataset_id"), active).distinct()
+    own = _once(in_workspaces(reports.select("workspace_id", "id", "name", "dataset_id"), active), dedupe)
     return own.select("workspace_id", "id", "name",
                       F.array_compact(F.array("workspace_id", "dataset_id")).alias("parent"))
 
@@ -168,10 +175,11 @@ def tile_rollup(tiles: DataFrame) -> DataFrame:
             .agg(id_set("report_id").alias("report_ids"), id_set("dataset_id").alias("dataset_ids")))
 
 
-def dashboard_nodes(dashboards: DataFrame, tiles: DataFrame, active: DataFrame) -> DataFrame:
+def dashboard_nodes(dashboards: DataFrame, tiles: DataFrame, active: DataFrame,
+                    dedupe: bool = True) -> DataFrame:
     """Dashboard nodes parented by the reports then datasets of their tiles, or by
     their workspace when no tile names either."""
-    own = in_workspaces(dashboards.select("workspace_id", "id", "display_name"), active).distinct()
+    own = _once(in_workspaces(dashboards.select("workspace_id", "id", "display_name"), active), dedupe)
     rollup = tile_rollup(in_workspaces(tiles, active)).withColumnRenamed("dashboard_id", "id")
     linked = F.concat(F.coalesce("report_ids", _empty_list()), F.coalesce("dataset_ids", _empty_list()))
     return (own.join(rollup, ["workspace_id", "id"], "left")
@@ -197,12 +205,12 @@ def build_nodes(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
     active = active_workspaces(selected, cat.users)
     parts = [
         _as_nodes(workspace_nodes(active, cat.users), "workspaces"),
-        _as_nodes(user_nodes(cat.users, active), "users"),
-        _as_nodes(dataflow_nodes(cat.dataflows, active), "dataflows"),
+        _as_nodes(user_nodes(cat.users, active, dedupe=False), "users"),
+        _as_nodes(dataflow_nodes(cat.dataflows, active, dedupe=False), "dataflows"),
         _as_nodes(datasource_nodes(cat.datasources, active)),
-        _as_nodes(dataset_nodes(cat.datasets, cat.upstream, active), "datasets"),
-        _as_nodes(report_nodes(cat.reports, active), "reports"),
-        _as_nodes(dashboard_nodes(cat.dashboards, cat.tiles, active), "dashboards"),
+        _as_nodes(dataset_nodes(cat.datasets, cat.upstream, active, dedupe=False), "datasets"),
+        _as_nodes(report_nodes(cat.reports, active, dedupe=False), "reports"),
+        _as_nodes(dashboard_nodes(cat.dashboards, cat.tiles, active, dedupe=False), "dashboards"),
     ]
     nodes = parts[0]
     for part in parts[1:]:
