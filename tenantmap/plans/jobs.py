@@ -16,7 +16,7 @@ from tenantmap.operators import estate, graph, history, nodes
 from tenantmap.plans import catalog as catalog_plans
 from tenantmap.plans import publish
 from tenantmap.session import new_work_dir
-from tenantmap.sources import export, responses
+from tenantmap.sources import export, fetch, responses
 from tenantmap.tables import Catalog, read_table
 
 # Default pair of exports compared by the two-export reports: the exports of these days.
@@ -367,6 +367,24 @@ def crawl_changes(spark: SparkSession, root: str) -> DataFrame:
     return catalog_plans.crawl_changes(_cat(spark, root), read_table(spark, root, "responses"))
 
 
+def fetch_children(spark: SparkSession, root: str) -> DataFrame:
+    """Datasource lists of every dataflow and dataset and tile lists of every dashboard,
+    answered from the landed responses (this environment has no live API)."""
+    cat = _cat(spark, root)
+    fetcher = fetch.LandedFetcher(read_table(spark, root, "responses"))
+    parts = [fetch.fetch_children(cat.dataflows, "dataflows", fetcher),
+             fetch.fetch_children(cat.datasets, "datasets", fetcher),
+             fetch.fetch_children(cat.dashboards, "dashboards", fetcher)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def crawl_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The two-round crawl of every stored workspace, answered from landed responses."""
+    fetcher = fetch.LandedFetcher(read_table(spark, root, "responses"))
+    return fetch.crawl_catalog(spark, read_table(spark, root, "workspaces"), fetcher,
+                               new_work_dir(spark, "crawl"))
+
+
 def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog_plans.refresh_catalog(spark, _cat(spark, root), read_table(spark, root, "responses"),
                                          new_work_dir(spark, "refresh"))

@@ -4,8 +4,13 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+_TESTS = os.path.dirname(os.path.abspath(__file__))
+sys.path.insert(0, _REPO)
+sys.path.insert(0, _TESTS)
+# Python workers import functions defined in the library and in the tests by name.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [_REPO, _TESTS] + ([os.environ["PYTHONPATH"]] if os.environ.get("PYTHONPATH") else []))
 
 from tenantmap import session as tm_session
 
