@@ -11,6 +11,19 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
+def _texts() -> dict[str, str]:
+    return {p.stem: p.read_text(encoding="utf-8").strip() for p in sorted(_ROOT.rglob("*.sql"))}
+
+
+def expand(text: str, depth: int = 0) -> str:
+    """Replace every ``{name}`` of a query or shared part in this package by its SQL."""
+    for name, other in _texts().items():
+        token = "{" + name + "}"
+        if token in text:
+            text = text.replace(token, expand(other, depth + 1) if depth < 4 else other)
+    return text
+
+
 def all_queries() -> dict[str, str]:
     """Query name -> SQL text, for every ``.sql`` file in the package.
 
@@ -18,13 +31,4 @@ def all_queries() -> dict[str, str]:
     SQL goes, e.g. ``WITH n AS ({build_nodes})``. Files whose name starts with ``_`` are
     shared parts only and state no query of their own.
     """
-    texts = {p.stem: p.read_text(encoding="utf-8").strip() for p in sorted(_ROOT.rglob("*.sql"))}
-
-    def expand(text: str, depth: int = 0) -> str:
-        for name, other in texts.items():
-            token = "{" + name + "}"
-            if token in text:
-                text = text.replace(token, expand(other, depth + 1) if depth < 4 else other)
-        return text
-
-    return {name: expand(text) for name, text in texts.items() if not name.startswith("_")}
+    return {name: expand(text) for name, text in _texts().items() if not name.startswith("_")}

@@ -1,0 +1,18 @@
+WITH c AS (
+  SELECT CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts,
+    count(NULLIF(CASE WHEN length(id) >= 2 AND starts_with(id, '"') AND ends_with(id, '"')
+              THEN substr(id, 2, length(id) - 2) ELSE id END, '')) > 0 AS id,
+    count(NULLIF(name, '')) > 0 AS name, count(NULLIF(type, '')) > 0 AS type,
+    count(NULLIF(parent, '')) > 0 AS parent, count(NULLIF(relatives, '')) > 0 AS relatives,
+    count(NULLIF(fill, '')) > 0 AS fill, count(NULLIF(image, '')) > 0 AS image
+  FROM snapshots GROUP BY 1
+),
+p AS (SELECT lag(snapshot_ts) OVER (ORDER BY snapshot_ts) AS old_ts, snapshot_ts AS new_ts FROM c),
+l AS (
+  SELECT p.old_ts, p.new_ts, u.column_name, u.o, u.n FROM p
+  JOIN c o ON o.snapshot_ts = p.old_ts JOIN c n ON n.snapshot_ts = p.new_ts,
+  LATERAL (VALUES ('id', o.id, n.id), ('name', o.name, n.name), ('type', o.type, n.type),
+                  ('parent', o.parent, n.parent), ('relatives', o.relatives, n.relatives),
+                  ('fill', o.fill, n.fill), ('image', o.image, n.image)) u(column_name, o, n)
+)
+SELECT old_ts, new_ts, column_name, CASE WHEN n THEN 'added' ELSE 'removed' END AS change FROM l WHERE o <> n

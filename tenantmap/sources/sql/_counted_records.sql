@@ -1,5 +1,2 @@
 SELECT path, base, endpoint, workspace_id, parent_id, unnest(CAST(json_extract(CASE WHEN valid THEN body END, '$.value') AS JSON[])) AS e
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY path ORDER BY fetched_at DESC, request_id DESC) AS rn
-  FROM ({_parsed_responses}) WHERE valid
-) WHERE rn = 1
+FROM ({_counted_responses})

@@ -7,7 +7,8 @@ Layout below a root folder:
                                            after the export's data is written
 ``changes/pair=<new> VS <old>/``           JSON change set of one export pair
 
-A second export in the same minute replaces the first (dynamic partition overwrite).
+A second export in the same minute replaces the first (dynamic partition overwrite);
+rows that arrive in several parts for one export are added to it instead.
 Readers list markers, never bare data folders, so a partly written export is never
 diffed. Marker names do not start with ``_`` or ``.``, which Spark's listing skips.
 """
@@ -47,6 +48,17 @@ def write_export(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetim
     marker.coalesce(1).write.mode("append").json(os.path.join(root, "markers"))
 
 
+def land_rows(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetime) -> None:
+    """Add rows that arrived for the export of minute ``ts`` (an export may land in
+    several parts), then write a marker for it."""
+    stamp = stamp_of(ts)
+    (rows.withColumn("snapshot", F.lit(stamp))
+     .write.mode("append").partitionBy("snapshot").parquet(os.path.join(root, "snapshots")))
+    n = spark.read.parquet(os.path.join(root, "snapshots")).where(F.col("snapshot") == stamp).count()
+    marker = spark.createDataFrame([(ts, stamp, n)], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("append").json(os.path.join(root, "markers"))
+
+
 def read_export(spark: SparkSession, root: str, stamp: str) -> DataFrame:
     """Rows of one stored export (a partition-pruned scan)."""
     return spark.read.parquet(os.path.join(root, "snapshots")).where(F.col("snapshot") == stamp)

@@ -81,3 +81,16 @@ def test_ingest_stream_replaces_superseded_records(spark, out_dir):
     assert summary["reports"] == (1, 1) and summary["users"] == (1, 1) and summary["tiles"] == (0, 0)
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).collect()
     assert [r["request_id"] for r in quarantined] == [4]
+
+
+def test_export_landing_in_parts(spark, out_dir):
+    t0, t1 = dt.datetime(2026, 1, 1, 6), dt.datetime(2026, 1, 2, 6)
+    landing, out, ckpt = (os.path.join(out_dir, n) for n in ("landing", "out", "ckpt"))
+    store.land_rows(spark, frame(spark, export_rows(t0, [("a", "A", None), ("b", "B", None)])), landing, t0)
+    store.land_rows(spark, frame(spark, export_rows(t1, [("a", "A", None)])), landing, t1)
+    changes.stream_changes(spark, landing, out, ckpt).awaitTermination()
+    assert [r["change"] for r in changes.read_change_history(spark, out).collect()] == ["removed"]
+    # The rest of the newer export arrives later.
+    store.land_rows(spark, frame(spark, export_rows(t1, [("b", "B", None)])), landing, t1)
+    changes.stream_changes(spark, landing, out, ckpt).awaitTermination()
+    assert changes.read_change_history(spark, out).count() == 0
