@@ -243,8 +243,10 @@ def export_on(snapshots: DataFrame, when: str | dt.date | dt.datetime) -> DataFr
     """
     if isinstance(when, dt.datetime) or (isinstance(when, str) and len(when) > 10):
         return snapshots.where(F.col("snapshot_ts") == F.lit(when).cast("timestamp"))
-    day = F.lit(str(when)).cast("date")
-    of_day = snapshots.where(F.to_date("snapshot_ts") == day)
+    start = F.lit(str(when)).cast("date").cast("timestamp")
+    # A range on the column itself, so the scan can skip row groups by statistics.
+    of_day = snapshots.where((F.col("snapshot_ts") >= start)
+                             & (F.col("snapshot_ts") < start + F.expr("INTERVAL 1 DAY")))
     last = of_day.agg(F.max("snapshot_ts").alias("snapshot_ts"))
     return of_day.join(last, "snapshot_ts", "left_semi")
 
@@ -364,3 +366,30 @@ def merge_exports(history: DataFrame, merged_times: DataFrame, exports: DataFram
     times = all_times.select("snapshot_ts", F.lag("snapshot_ts").over(w).alias("prev_ts"),
                              F.lead("snapshot_ts").over(w).alias("next_ts"))
     return node_versions(old_kept.unionByName(new_kept), times), all_times
+
+
+def link_changes(snapshots: DataFrame) -> DataFrame:
+    """Lineage links added or removed between consecutive exports.
+
+    The links of an export come from its kept rows: every element ``p`` of the
+    comma-joined ``parent`` gives ``p -> id`` ('parent') and every element ``r`` of
+    ``relatives`` gives ``id -> r`` ('relative'). A field diff reports a changed list as
+    a whole; this names each link. Columns ``old_ts, new_ts, src, dst, kind, change``.
+    """
+    kept = latest_row_per_key(snapshots).join(export_times(snapshots), "snapshot_ts")
+    parents = kept.select("snapshot_ts", "prev_ts", "next_ts", F.explode(F.split("parent", ",")).alias("src"),
+                          F.col("id").alias("dst"), F.lit("parent").alias("kind"))
+    relatives = kept.select("snapshot_ts", "prev_ts", "next_ts", F.col("id").alias("src"),
+                            F.explode(F.split("relatives", ",")).alias("dst"), F.lit("relative").alias("kind"))
+    links = parents.unionByName(relatives).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    as_new = links.where(F.col("prev_ts").isNotNull()).select(
+        F.col("prev_ts").alias("old_ts"), F.col("snapshot_ts").alias("new_ts"), "src", "dst", "kind",
+        F.lit(0).alias("in_old"), F.lit(1).alias("in_new"))
+    as_old = links.where(F.col("next_ts").isNotNull()).select(
+        F.col("snapshot_ts").alias("old_ts"), F.col("next_ts").alias("new_ts"), "src", "dst", "kind",
+        F.lit(1).alias("in_old"), F.lit(0).alias("in_new"))
+    both = (as_new.unionByName(as_old).groupBy("old_ts", "new_ts", "src", "dst", "kind")
+            .agg(F.max("in_old").alias("o"), F.max("in_new").alias("n")))
+    return (both.where(F.col("o") != F.col("n"))
+            .select("old_ts", "new_ts", "src", "dst", "kind",
+                    F.when(F.col("n") == 1, F.lit("added")).otherwise(F.lit("removed")).alias("change")))

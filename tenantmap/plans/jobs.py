@@ -278,6 +278,10 @@ def change_summary(spark: SparkSession, root: str) -> DataFrame:
     return history.change_summary(_snapshots(spark, root))
 
 
+def link_changes(spark: SparkSession, root: str) -> DataFrame:
+    return history.link_changes(_snapshots(spark, root))
+
+
 def duplicate_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     return history.duplicate_snapshot_keys(_snapshots(spark, root))
 

@@ -93,3 +93,20 @@ def test_publish_replaces_the_same_minute(spark, out_dir):
     assert csv_text.startswith(export.HEADER + "\n")
     diagram = read_single_text(os.path.join(out_dir, "diagrams", "20261207T1200.txt"))
     assert diagram.startswith("#") and export.HEADER in diagram
+
+
+def test_spark_csv_writer_round_trip(spark, out_dir):
+    flat = export.flat_nodes(styled(spark))
+    path = os.path.join(out_dir, "spark.csv")
+    export.write_nodes_csv(flat, path)
+    back = export.read_nodes_csv(spark, path)
+    # An empty field reads back as NULL, like the empty name of q5.
+    want = sorted(tuple(None if v == "" else v for v in r) for r in flat.collect())
+    got = sorted(tuple(r) for r in back.collect())
+    want = [(w[0][1:-1] if w[0].startswith('"') else w[0],) + w[1:] for w in want]
+    assert sorted(got) == sorted(want)
+
+
+def test_default_styles_cover_every_node_type(spark):
+    from tenantmap.operators.nodes import NODE_TYPES
+    assert {r["type"] for r in export.default_node_styles(spark).collect()} == set(NODE_TYPES)
