@@ -69,7 +69,8 @@ def table_rows(counted: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_catalog(spark: SparkSession, responses: DataFrame, out_root: str) -> DataFrame:
-    """Write the nine catalog tables and a quarantine of invalid responses.
+    """Write the nine catalog tables and a quarantine of invalid responses to the new
+    folder ``out_root`` (existing tables there are never overwritten).
 
     Returns one row per table: ``rows_written``, ``paths_loaded`` (paths with a valid
     response) and ``paths_failed`` (paths with responses, none of them valid).
@@ -79,9 +80,9 @@ def ingest_catalog(spark: SparkSession, responses: DataFrame, out_root: str) ->
     verdicts = validate_responses(parsed)
     (verdicts.where(F.col("verdict").isin("http_error", "malformed"))
      .join(parsed.select("request_id", "status", "fetched_at", "body"), "request_id")
-     .write.mode("overwrite").parquet(os.path.join(out_root, "quarantine")))
+     .write.mode("errorifexists").parquet(os.path.join(out_root, "quarantine")))
     for table in CATALOG_TABLES:
-        table_rows(counted, table).write.mode("overwrite").parquet(table_path(out_root, table))
+        table_rows(counted, table).write.mode("errorifexists").parquet(table_path(out_root, table))
     written = None
     for table in CATALOG_TABLES:
         n = (spark.read.schema(CATALOG_SCHEMAS[table]).parquet(table_path(out_root, table))
@@ -134,13 +135,14 @@ def refreshed_tables(stored: Catalog, responses: DataFrame) -> tuple[dict[str, D
 
 
 def refresh_catalog(spark: SparkSession, stored: Catalog, responses: DataFrame, out_root: str) -> DataFrame:
-    """Upsert a crawl into the stored catalog and write the nine refreshed tables.
+    """Upsert a crawl into the stored catalog and write the nine refreshed tables to the
+    new folder ``out_root`` (the stored tables are read, never rewritten in place).
 
     Returns ``table_name, rows_before, rows_after, lists_replaced``.
     """
     tables, applied = refreshed_tables(stored, responses)
     for table, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(out_root, table))
+        df.write.mode("errorifexists").parquet(table_path(out_root, table))
     summary = None
     for table in CATALOG_TABLES:
         after = spark.read.schema(CATALOG_SCHEMAS[table]).parquet(table_path(out_root, table))

@@ -36,9 +36,10 @@ def publish_diagram(spark: SparkSession, cat: Catalog, styles: DataFrame, root:
     store.write_export(spark, rows.select(*PUBLISHED_COLUMNS), root, ts)
     stored = store.read_export(spark, root, store.stamp_of(ts)).select(*PUBLISHED_COLUMNS)
     stamp = store.stamp_of(ts)
-    export.write_lines(export.csv_lines_of_ranked(stored), os.path.join(root, "exports", f"{stamp}.csv"))
+    export.write_lines(export.csv_lines_of_ranked(stored), os.path.join(root, "exports", f"{stamp}.csv"),
+                       replace=True)
     export.write_lines(export.diagram_lines_of_ranked(stored).drop("section"),
-                       os.path.join(root, "diagrams", f"{stamp}.txt"))
+                       os.path.join(root, "diagrams", f"{stamp}.txt"), replace=True)
     return stored
 
 
