@@ -311,9 +311,10 @@ def node_versions(kept: DataFrame, times: DataFrame) -> DataFrame:
     values (``valid_to`` NULL while it lasts to the newest export).
     """
     rows = kept.join(times.select("snapshot_ts", "prev_ts", "next_ts"), "snapshot_ts")
-    prev = kept.select(F.col("snapshot_ts").alias("prev_ts"), "id", _kept().alias("p"))
+    prev = kept.select(F.col("snapshot_ts").alias("p_ts"), F.col("id").alias("p_id"), _kept().alias("p"))
+    same = (F.col("prev_ts") == F.col("p_ts")) & F.col("id").eqNullSafe(F.col("p_id"))
     flagged = (rows.withColumn("r", _kept())
-               .join(prev, ["prev_ts", "id"], "left")
+               .join(prev, same, "left")
                .withColumn("starts", F.col("p").isNull() | ~F.col("p").eqNullSafe(F.col("r"))))
     w = Window.partitionBy("id").orderBy("snapshot_ts").rowsBetween(Window.unboundedPreceding, 0)
     grouped = flagged.withColumn("version", F.sum(F.col("starts").cast("int")).over(w))
@@ -357,15 +358,32 @@ def merge_exports(history: DataFrame, merged_times: DataFrame, exports: DataFram
     ``exports`` raw rows of one or more exports. An export already merged replaces its
     earlier rows, so merging it again changes nothing; a late export is placed by its
     time. Returns the new history and the new list of merged export times.
+
+    Only ids that can change are recomputed: ids in the new exports and ids with a
+    version covering a new export time or the export just before it. Their versions are
+    expanded back to per-export rows; every other version is kept as stored.
     """
     new_kept = latest_row_per_key(exports)
     new_times = exports.select("snapshot_ts").distinct()
-    old_kept = history_exports(history, merged_times).join(new_times, "snapshot_ts", "left_anti")
     all_times = merged_times.select("snapshot_ts").unionByName(new_times).distinct()
     w = Window.orderBy("snapshot_ts")
     times = all_times.select("snapshot_ts", F.lag("snapshot_ts").over(w).alias("prev_ts"),
                              F.lead("snapshot_ts").over(w).alias("next_ts"))
-    return node_versions(old_kept.unionByName(new_kept), times), all_times
+    # The new export times and their predecessors: a few timestamps per merge.
+    probes = sorted({t for r in times.join(new_times, "snapshot_ts").collect()
+                     for t in (r["snapshot_ts"], r["prev_ts"]) if t is not None})
+    covers = F.lit(False)
+    for t in probes:
+        at = F.lit(t).cast("timestamp")
+        covers = covers | ((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    affected = (new_kept.select(F.col("id").alias("aid"))
+                .unionByName(history.where(covers).select(F.col("id").alias("aid"))).distinct())
+    same_id = F.col("id").eqNullSafe(F.col("aid"))
+    touched = history.join(affected, same_id, "left_semi")
+    kept_as_is = history.join(affected, same_id, "left_anti")
+    old_kept = history_exports(touched, merged_times).join(new_times, "snapshot_ts", "left_anti")
+    redone = node_versions(old_kept.unionByName(new_kept), times)
+    return kept_as_is.select(*HISTORY_COLUMNS).unionByName(redone.select(*HISTORY_COLUMNS)), all_times
 
 
 def link_changes(snapshots: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def test_change_history_is_every_consecutive_diff(spark):
 
 
 def versions(df):
-    return sorted((r["id"], r["valid_from"], r["valid_to"], r["name"], r["parent"]) for r in df.collect())
+    rows = [(r["id"], r["valid_from"], r["valid_to"], r["name"], r["parent"]) for r in df.collect()]
+    return sorted(rows, key=lambda t: tuple((v is not None, str(v)) for v in t))
 
 
 def brute_versions(rows):
@@ -121,7 +122,7 @@ def brute_versions(rows):
                 cur = (ts, v)
         if cur:
             out.append((i, cur[0], None, cur[1][1], cur[1][2]))
-    return sorted(out)
+    return sorted(out, key=lambda t: tuple((v is not None, str(v)) for v in t))
 
 
 def test_versions_match_brute_force(spark):
@@ -158,3 +159,19 @@ def test_latest_pair_needs_two_exports(spark):
     assert history.latest_snapshot_pair(one).count() == 0
     two = one.unionByName(frame(spark, export_rows(T0 + dt.timedelta(days=1), [("a", "A", None)])))
     assert history.latest_snapshot_pair(two).collect()[0]["new_ts"] == T0 + dt.timedelta(days=1)
+
+
+def test_merge_keeps_an_id_that_cleans_to_null(spark):
+    rows = (export_rows(T0, [('""', "E", None), ("a", "A", None)])
+            + export_rows(T0 + dt.timedelta(days=1), [('""', "E", None)])
+            + export_rows(T0 + dt.timedelta(days=2), [('""', "F", None), ("a", "A", None)]))
+    s = frame(spark, rows)
+    hist = spark.createDataFrame([], "id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, name STRING, "
+                                     "type STRING, parent STRING, relatives STRING, fill STRING, image STRING")
+    merged = s.select("snapshot_ts").limit(0)
+    for day in (2, 0, 1):
+        ts = T0 + dt.timedelta(days=day)
+        hist, merged = history.merge_exports(hist, merged, s.where(F.col("snapshot_ts") == ts))
+        hist, merged = hist.checkpoint(), merged.checkpoint()
+    assert versions(hist) == versions(history.node_history_scd2(s))
+    assert sum(1 for v in versions(hist) if v[0] is None) == 2
