@@ -45,7 +45,7 @@ def clean_snapshots(snapshots: DataFrame) -> DataFrame:
     return clean_rows(snapshots).distinct()
 
 
-def _kept(prefix: str | None = None) -> Column:
+def _kept() -> Column:
     return F.struct(*[F.col(f) for f in ORDER_FIELDS])
 
 
