@@ -11,6 +11,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +66,28 @@ def diff_latest(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFra
         "key", "change", "field", "old_value", "new_value")
     path = store.write_changes(changes, root, old_ts, new_ts)
     return spark.read.schema(CHANGE_SCHEMA).json(path)
+
+
+def diff_latest_in_store(spark: SparkSession, root: str) -> DataFrame:
+    """Compare the two newest completed exports of a snapshot store and store the
+    change set under the pair's name.
+
+    Exports are listed from their markers (one small row each) and read with a
+    partition filter, so only the two exports' files are scanned.
+    """
+    try:
+        newest = (store.list_markers(spark, root).orderBy(F.desc("snapshot_ts"))
+                  .select("snapshot_ts", "stamp").limit(2).collect())
+    except AnalysisException:
+        newest = []
+    if len(newest) < 2:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    (new_ts, new_stamp), (old_ts, old_stamp) = newest[0], newest[1]
+    columns = ("id", "name", "type", "parent", "relatives", "fill", "image")
+    old = store.read_export(spark, root, old_stamp).select(*columns)
+    new = store.read_export(spark, root, new_stamp).select(*columns)
+    changes = snapshot_diff(old, new).select(
+        F.lit(old_ts).cast("timestamp").alias("old_ts"), F.lit(new_ts).cast("timestamp").alias("new_ts"),
+        "key", "change", "field", "old_value", "new_value")
+    path = store.write_changes(changes, root, old_ts, new_ts)
+    return spark.read.schema(CHANGE_SCHEMA).json(path)

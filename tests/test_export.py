@@ -110,3 +110,24 @@ def test_spark_csv_writer_round_trip(spark, out_dir):
 def test_default_styles_cover_every_node_type(spark):
     from tenantmap.operators.nodes import NODE_TYPES
     assert {r["type"] for r in export.default_node_styles(spark).collect()} == set(NODE_TYPES)
+
+
+def test_diff_latest_in_store(spark, out_dir):
+    import datetime as dt
+
+    from tenantmap.plans import publish
+    from tenantmap.tables import Catalog
+
+    cat = tenant.catalog(spark)
+    styles = spark.createDataFrame([], "type STRING, fill STRING, image STRING")
+    assert publish.diff_latest_in_store(spark, out_dir).count() == 0
+    publish.publish_diagram(spark, cat, styles, out_dir, dt.datetime(2026, 12, 7, 12, 0))
+    assert publish.diff_latest_in_store(spark, out_dir).count() == 0
+    renamed = Catalog(**{n: cat.table(n) for n in ("users", "dataflows", "datasets", "upstream", "datasources",
+                                                    "reports", "dashboards", "tiles")},
+                      workspaces=spark.createDataFrame([("w1", "Sales EU"), ("w2", "Finance")], "id STRING, name STRING"))
+    publish.publish_diagram(spark, renamed, styles, out_dir, dt.datetime(2026, 12, 8, 12, 0))
+    got = [(r["key"], r["change"], r["field"], r["old_value"], r["new_value"])
+           for r in publish.diff_latest_in_store(spark, out_dir).collect()]
+    assert got == [("w1", "changed", "name", "Sales", "Sales EU")]
+    assert os.path.isdir(os.path.join(out_dir, "changes", "pair=20261208T1200 VS 20261207T1200"))
