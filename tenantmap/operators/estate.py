@@ -272,3 +272,20 @@ def approx_reports_per_dataset(datasets: DataFrame, reports: DataFrame, accuracy
             .select(F.posexplode("v").alias("i", "value"))
             .select(F.element_at(F.array(*[F.lit(p) for p in PERCENTILES]), F.col("i") + 1).alias("p"),
                     F.col("value").cast("double").alias("value")))
+
+
+def workspace_dependencies(reports: DataFrame, datasets: DataFrame, upstream: DataFrame) -> DataFrame:
+    """Workspace-to-workspace dependencies: per ordered pair of workspaces and kind of
+    link, how many distinct items in the first use content of the second.
+
+    Built from :func:`cross_workspace_links` and aggregated per pair, so a shared
+    workspace used from everywhere gives one row per user workspace, not one per link.
+    Columns ``from_workspace, to_workspace, kind, n_items, n_targets``.
+    """
+    links = cross_workspace_links(reports, datasets, upstream)
+    items = links.select("from_workspace", "to_workspace", "kind", "from_id").distinct()
+    targets = links.select("from_workspace", "to_workspace", "kind", "to_id").distinct()
+    keys = ["from_workspace", "to_workspace", "kind"]
+    return (items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_items"))
+            .join(targets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_targets")), keys)
+            .select(*keys, "n_items", "n_targets"))

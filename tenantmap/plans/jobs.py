@@ -180,6 +180,11 @@ def cross_workspace_links(spark: SparkSession, root: str) -> DataFrame:
     return estate.cross_workspace_links(cat.reports, cat.datasets, cat.upstream)
 
 
+def workspace_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return estate.workspace_dependencies(cat.reports, cat.datasets, cat.upstream)
+
+
 def workspace_inventory(spark: SparkSession, root: str) -> DataFrame:
     return estate.workspace_inventory(_cat(spark, root))
 
