@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantmap.session import materialize
+from tenantmap.session import materialize, new_work_dir
 from tenantmap.sources.responses import (
     ENDPOINT_TABLE,
     complete_lists,
@@ -49,9 +49,23 @@ def parsed_once(responses: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("table_name", F.element_at(_table_of_endpoint(), F.col("endpoint"))))
 
 
+def counted_by_table(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+    """The counted responses (latest valid per path) computed once, written partitioned
+    by catalog table to the work folder and read back, so each table's rows are one
+    partition-pruned scan instead of a fresh shuffle per table."""
+    path = new_work_dir(spark, "counted")
+    (counted_responses(parsed).where(F.col("table_name").isNotNull())
+     .write.partitionBy("table_name").parquet(path))
+    return spark.read.parquet(path)
+
+
+def _of_table(counted: DataFrame, table: str) -> DataFrame:
+    return counted.where((F.col("table_name") == table) & F.col("endpoint").isin(*endpoints_of(table)))
+
+
 def _scope_frame(counted: DataFrame, table: str) -> DataFrame:
     """List scopes of ``table`` from counted responses: the scope columns plus ``base``."""
-    c = counted.where(F.col("endpoint").isin(*endpoints_of(table)))
+    c = _of_table(counted, table)
     cols = {
         "workspace_id": F.col("workspace_id"),
         "owner_type": F.when(F.col("endpoint") == "dataflow_datasources", F.lit("dataflows"))
@@ -63,7 +77,7 @@ def _scope_frame(counted: DataFrame, table: str) -> DataFrame:
 
 
 def table_rows(counted: DataFrame, table: str) -> DataFrame:
-    return (counted.where(F.col("endpoint").isin(*endpoints_of(table)))
+    return (_of_table(counted, table)
             .select("endpoint", "workspace_id", "parent_id", F.explode("records").alias("r"))
             .select(*entity_columns(table)))
 
@@ -76,7 +90,7 @@ def ingest_catalog(spark: SparkSession, responses: DataFrame, out_root: str) ->
     response) and ``paths_failed`` (paths with responses, none of them valid).
     """
     parsed = parsed_once(responses)
-    counted = counted_responses(parsed)
+    counted = counted_by_table(spark, parsed)
     verdicts = validate_responses(parsed)
     (verdicts.where(F.col("verdict").isin("http_error", "malformed"))
      .join(parsed.select("request_id", "status", "fetched_at", "body"), "request_id")
@@ -104,7 +118,8 @@ def _groups_complete(counted: DataFrame) -> bool:
     return counted.where(F.col("endpoint") == "groups").limit(1).count() > 0
 
 
-def refreshed_tables(stored: Catalog, responses: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def refreshed_tables(spark: SparkSession, stored: Catalog, responses: DataFrame
+                     ) -> tuple[dict[str, DataFrame], DataFrame]:
     """The stored catalog with every fully landed list replaced by its new records.
 
     A list counts when every landed page of it has a valid response; its records then
@@ -113,7 +128,7 @@ def refreshed_tables(stored: Catalog, responses: DataFrame) -> tuple[dict[str, D
     workspace page is valid. Returns the new tables and the applied lists per table.
     """
     parsed = parsed_once(responses)
-    counted = counted_responses(parsed).join(complete_lists(parsed), "base", "left_semi")
+    counted = counted_by_table(spark, parsed).join(complete_lists(parsed), "base", "left_semi")
     tables: dict[str, DataFrame] = {}
     applied = None
     for table in CATALOG_TABLES:
@@ -140,7 +155,7 @@ def refresh_catalog(spark: SparkSession, stored: Catalog, responses: DataFrame,
 
     Returns ``table_name, rows_before, rows_after, lists_replaced``.
     """
-    tables, applied = refreshed_tables(stored, responses)
+    tables, applied = refreshed_tables(spark, stored, responses)
     for table, df in tables.items():
         df.write.mode("errorifexists").parquet(table_path(out_root, table))
     summary = None
@@ -168,14 +183,14 @@ COMPARED_FIELDS = {
 }
 
 
-def crawl_changes(stored: Catalog, responses: DataFrame) -> DataFrame:
+def crawl_changes(spark: SparkSession, stored: Catalog, responses: DataFrame) -> DataFrame:
     """What a crawl would change in the stored catalog, per entity, id and field.
 
     Only lists with a valid response for every landed page are compared, each against
     the stored rows of the same table and workspace; a failed list compares nothing.
     """
-    parsed = parse_responses(responses)
-    counted = counted_responses(parsed).join(complete_lists(parsed), "base", "left_semi")
+    parsed = parsed_once(responses)
+    counted = counted_by_table(spark, parsed).join(complete_lists(parsed), "base", "left_semi")
     out = None
     for table, fields in COMPARED_FIELDS.items():
         keys = list(LIST_SCOPE[table])

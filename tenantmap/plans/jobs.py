@@ -373,7 +373,7 @@ def resume_crawl(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_changes(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_plans.crawl_changes(_cat(spark, root), read_table(spark, root, "responses"))
+    return catalog_plans.crawl_changes(spark, _cat(spark, root), read_table(spark, root, "responses"))
 
 
 def fetch_children(spark: SparkSession, root: str) -> DataFrame:

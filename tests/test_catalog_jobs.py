@@ -42,7 +42,7 @@ def test_refresh_replaces_only_valid_lists_and_is_idempotent(spark, out_dir):
 
 def test_crawl_changes_against_stored_catalog(spark):
     resp = spark.createDataFrame(RESPONSES, RESPONSES_SCHEMA)
-    got = sorted(tuple(r) for r in plans.crawl_changes(tenant.catalog(spark), resp).collect())
+    got = sorted(tuple(r) for r in plans.crawl_changes(spark, tenant.catalog(spark), resp).collect())
     assert got == [("reports", "r1", "changed", "name", "Weekly", "Weekly v2"),
                    ("reports", "r2", "removed", None, None, None)]
 
