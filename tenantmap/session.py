@@ -13,10 +13,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Adaptive execution re-plans each stage from measured sizes: small shuffle partitions
+# are merged towards the advisory size, a join side that turns out small is broadcast,
+# and partitions of a skewed join key are split. On a cluster, set
+# spark.sql.shuffle.partitions to about the largest shuffle's size divided by the
+# advisory size; adaptive execution merges the excess for smaller stages.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
