@@ -58,9 +58,10 @@ def _cut(df: DataFrame) -> DataFrame:
 def lineage_components(nodes: DataFrame) -> DataFrame:
     """Connected components of the undirected lineage graph.
 
-    Minimum-label propagation: every vertex starts with its own id and repeatedly takes
-    the smallest label among itself and its neighbours, until no label changes. The
-    final label is the smallest id of the component (code point order).
+    Minimum-label propagation with pointer jumping: every vertex starts with its own id,
+    repeatedly takes the smallest label among itself and its neighbours and then the
+    label of that label, until no label changes. The final label is the smallest id of
+    the component (code point order).
     """
     pairs = _cut(_undirected_pairs(nodes))
     vertices = (nodes.select(F.col("id").alias("v"))
@@ -69,11 +70,17 @@ def lineage_components(nodes: DataFrame) -> DataFrame:
     labels = _cut(vertices.select("v", F.col("v").alias("c")))
     while True:
         offers = (pairs.join(labels.withColumnRenamed("v", "src"), "src")
-                  .select(F.col("dst").alias("v"), "c"))
-        best = (labels.unionByName(offers).groupBy("v").agg(F.min("c").alias("c")))
-        best = _cut(best)
-        moved = best.join(labels.withColumnRenamed("c", "old"), "v").where(F.col("c") != F.col("old")).count()
-        labels = best
+                  .select(F.col("dst").alias("v"), "c", F.lit(None).cast("string").alias("old")))
+        best = (labels.select("v", "c", F.col("c").alias("old")).unionByName(offers)
+                .groupBy("v").agg(F.min("c").alias("c"), F.min("old").alias("old")))
+        # Pointer jumping: take the label of the label, which is never larger and lies
+        # in the same component, so long chains shrink by about half per round.
+        jumped = (best.join(best.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left")
+                  .select("v", F.least("c", F.coalesce("cc", "c")).alias("c"), "old"))
+        best = _cut(jumped)
+        # The previous label travels with each vertex, so counting changes is a scan.
+        moved = best.where(F.col("c") != F.col("old")).count()
+        labels = best.select("v", "c")
         if moved == 0:
             break
     sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
