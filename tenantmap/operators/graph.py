@@ -97,21 +97,22 @@ def lineage_depth(nodes: DataFrame) -> DataFrame:
     vertices = (nodes.select(F.col("id").alias("v")).unionByName(links.select(F.col("u").alias("v")))
                 .unionByName(links.select("v")).where(F.col("v").isNotNull()).distinct())
     indeg = links.groupBy("v").agg(F.count(F.lit(1)).alias("indeg"))
-    resolved = _cut(vertices.join(indeg, "v", "left_anti").select("v", F.lit(0).alias("depth")))
-    pending = _cut(indeg)
+    # One row per vertex: its number of parents and its depth once resolved.
+    state = _cut(vertices.join(indeg, "v", "left").select(
+        "v", F.coalesce("indeg", F.lit(0)).alias("indeg"),
+        F.when(F.col("indeg").isNull(), F.lit(0)).alias("depth")))
     while True:
-        ready = (links.join(resolved.withColumnRenamed("v", "u"), "u")
-                 .groupBy("v").agg(F.count(F.lit(1)).alias("done"), F.max("depth").alias("deepest"))
-                 .join(pending, "v")
-                 .where(F.col("done") == F.col("indeg"))
-                 .select("v", (F.col("deepest") + 1).alias("depth")))
-        ready = _cut(ready)
-        if ready.count() == 0:
+        resolved = state.where(F.col("depth").isNotNull()).select(F.col("v").alias("u"), F.col("depth").alias("d"))
+        done = (links.join(resolved, "u").groupBy("v")
+                .agg(F.count(F.lit(1)).alias("done"), F.max("d").alias("deepest")))
+        ready = F.when(F.col("done") == F.col("indeg"), F.col("deepest") + 1)
+        nxt = _cut(state.join(done, "v", "left").select(
+            "v", "indeg", F.coalesce("depth", ready).alias("depth"),
+            (F.col("depth").isNull() & ready.isNotNull()).alias("fresh")))
+        state = nxt.drop("fresh")
+        if nxt.where("fresh").count() == 0:
             break
-        resolved = _cut(resolved.unionByName(ready))
-        pending = _cut(pending.join(ready, "v", "left_anti"))
-    return (vertices.join(resolved, "v", "left")
-            .select(F.col("v").alias("node_id"), F.col("depth").cast("int").alias("depth")))
+    return state.select(F.col("v").alias("node_id"), F.col("depth").cast("int").alias("depth"))
 
 
 def lineage_downstream(dataflows: DataFrame, upstream: DataFrame, reports: DataFrame,
