@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenantmap.operators import estate, graph, history, nodes
 from tenantmap.plans import catalog as catalog_plans
 from tenantmap.plans import publish
-from tenantmap.session import new_work_dir
+from tenantmap.session import materialize, new_work_dir
 from tenantmap.sources import export, fetch, responses
 from tenantmap.tables import Catalog, read_table
 
@@ -316,7 +316,14 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_responses(spark: SparkSession, root: str) -> DataFrame:
-    return responses.validate_responses(_parsed(spark, root))
+    """Verdict per landed response; responses that are not 'ok' are also written to a
+    quarantine table with their verdict."""
+    raw = read_table(spark, root, "responses")
+    checked = materialize(responses.parse_responses(raw).select(
+        "request_id", "path", "status", "fetched_at", "endpoint", "workspace_id", "valid", "n_records"))
+    verdicts = responses.validate_responses(checked)
+    responses.quarantine_rows(verdicts, raw).write.parquet(new_work_dir(spark, "quarantine"))
+    return verdicts
 
 
 def _scan(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -221,3 +221,14 @@ def complete_lists(parsed: DataFrame) -> DataFrame:
     """Base paths whose every landed page has a valid response: ``base``."""
     pages = parsed.groupBy("base", "path").agg(F.max(F.col("valid").cast("int")).alias("ok"))
     return pages.groupBy("base").agg(F.min("ok").alias("ok")).where(F.col("ok") == 1).select("base")
+
+
+def quarantine_rows(verdicts: DataFrame, responses: DataFrame,
+                    kinds: tuple[str, ...] = ("http_error", "malformed", "superseded")) -> DataFrame:
+    """Responses with a verdict in ``kinds``, with their verdict and raw body.
+
+    The verdicts are joined back to the raw responses by request id, so bodies are read
+    again but never parsed twice.
+    """
+    raw = responses.select("request_id", "status", "fetched_at", "body")
+    return verdicts.where(F.col("verdict").isin(*kinds)).join(raw, "request_id")

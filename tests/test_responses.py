@@ -59,3 +59,12 @@ def test_crawl_plan_and_resume(spark):
     todo = {r["path"]: r["last_status"] for r in responses.resume_crawl(p).collect()}
     assert todo["groups/w1/users"] == 500 and todo["groups/w2/dataflows"] is None
     assert "groups/w2/reports" not in todo
+
+
+def test_quarantine_keeps_every_response_that_is_not_ok(spark):
+    raw = spark.createDataFrame(ROWS, RESPONSES_SCHEMA)
+    verdicts = responses.validate_responses(responses.parse_responses(raw))
+    got = {r["request_id"]: (r["verdict"], r["body"] is None)
+           for r in responses.quarantine_rows(verdicts, raw).collect()}
+    assert got == {2: ("http_error", False), 3: ("malformed", False), 5: ("malformed", False),
+                   6: ("superseded", False), 9: ("malformed", True)}
