@@ -131,3 +131,21 @@ def test_diff_latest_in_store(spark, out_dir):
            for r in publish.diff_latest_in_store(spark, out_dir).collect()]
     assert got == [("w1", "changed", "name", "Sales", "Sales EU")]
     assert os.path.isdir(os.path.join(out_dir, "changes", "pair=20261208T1200 VS 20261207T1200"))
+
+
+def test_csv_in_windows_1250(spark, out_dir):
+    # Made-up rows with Polish letters that windows-1250 can encode.
+    rows = [("p1", "Bożena żółć", "users", [], []), ("p2", 'Łódź, "north"', "reports", ["w1"], [])]
+    flat = export.flat_nodes(nodes.styled_nodes(spark.createDataFrame(rows, NODE_SCHEMA),
+                                                export.default_node_styles(spark)))
+    path = os.path.join(out_dir, "cp1250.csv")
+    previous = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        export.write_nodes_csv(flat, path, encoding="windows-1250")
+        raw = open(glob.glob(os.path.join(path, "part-*.csv"))[0], "rb").read()
+        assert "Bożena żółć".encode("cp1250") in raw
+        back = sorted((r["id"], r["name"]) for r in export.read_nodes_csv(spark, path, encoding="windows-1250").collect())
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", previous)
+    assert back == [("p1", "Bożena żółć"), ("p2", 'Łódź, "north"')]
