@@ -211,13 +211,12 @@ def count_table(vocabulary: DataFrame, tasks: int) -> np.ndarray:
 
     def add(key: tuple, rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(zstandard.decompress(c.as_py()), np.float32) for c in rows.column("counts"))
-        # Half the digits suffice for logarithms of counts.
-        return pa.table([pa.array([key[0].as_py()], pa.int64()), pa.array([np.minimum(total, 60_000).astype(np.float16).tobytes()])], ["at", "counts"])
+        return pa.table([pa.array([key[0].as_py()], pa.int64()), pa.array([total.tobytes()])], ["at", "counts"])
 
     parts = vocabulary.where("n > 0").select("word", "n").repartition(tasks).mapInArrow(run, "at long, counts binary")
-    table = np.zeros((2, SLOTS), np.float16)
+    table = np.zeros((2, SLOTS), np.float32)
     for row in parts.groupBy("at").applyInArrow(add, "at long, counts binary").toLocalIterator():  # a table of fixed size
-        part = np.frombuffer(row["counts"], np.float16).reshape(2, -1)
+        part = np.frombuffer(row["counts"], np.float32).reshape(2, -1)
         table[:, row["at"]:row["at"] + part.shape[1]] = part
     return table
 
