@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -59,8 +60,13 @@ class WordBpe:
         order = np.argsort(pairs, kind="stable")
         self._pairs, self._ranks = np.append(pairs[order], _NONE), np.append(order, -1).astype(np.int64)
         self._merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        # Ranks of all pairs of single bytes, the second one inside or at the end of a word: most lookups are these.
+        left, right = np.repeat(self._inner, 512), np.tile(np.concatenate([self._inner, self._last]), 256)
+        self._first = self._rank_keys(left, right, np.zeros(1, np.int64))
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._cut = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
+        # What every special token starts with; an empty string, found in every text, if they share nothing.
+        self._mark = os.path.commonprefix(list(self._special)) if self._special else "\0"
         names = {i: t for t, i in (vocab | self._special).items()}
         self._text = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
         self._known: dict[str, bytes] = {}
@@ -106,7 +112,10 @@ class WordBpe:
         after = np.tile(np.arange(1, width + 2), (n, 1))
         before = np.tile(np.arange(-1, width), (n, 1))
         tree = np.full((n, 2 * width), _NONE, np.int64)
-        tree[:, width:] = self._rank_keys(ids[:, :-1], ids[:, 1:], np.arange(width))
+        if (pair := np.flatnonzero(row[1:] == row[:-1])).size:
+            ends_word = at[pair + 1] == size[row[pair]] - 1
+            rank = self._first[flat[pair].astype(np.int64) * 512 + flat[pair + 1] + 256 * ends_word]
+            tree[row[pair], width + at[pair]] = np.where(rank < _NONE, rank | at[pair], _NONE)
         level = width
         while level > 1:
             tree[:, level // 2:level] = np.minimum(tree[:, level:2 * level:2], tree[:, level + 1:2 * level:2])
@@ -186,10 +195,10 @@ class WordBpe:
     def _split(self, word: str) -> list[bytes | int]:
         """Pieces of a word between white space; special tokens inside it as their ids."""
         out: list[bytes | int] = []
-        for part in self._cut.split(word) if self._cut and "<" in word else (word,):
+        for part in self._cut.split(word) if self._cut and self._mark in word else (word,):
             if part in self._special:
                 out.append(self._special[part])
-            elif _LATIN.fullmatch(part):
+            elif part.isascii() or _LATIN.fullmatch(part):
                 out += map(str.encode, _LATIN_PIECES.findall(part.lower()))
             elif part:
                 out += [bytes(map(self._byte_of.__getitem__, p)) for p, _ in self._pieces(self._normalize(part))]
@@ -209,6 +218,8 @@ class WordBpe:
         if len(self._known) > self._remember:
             self._known.clear()
             self._ids.clear()
+        # Lower case first makes fewer distinct words; beyond ASCII and for special tokens it could change them.
+        texts = [t.lower() if t.isascii() and self._mark not in t else t for t in texts]
         split = [[w for w in _WHITE.split(t) if w] if _SEPARATORS.search(t) else t.split() for t in texts]
         self._learn(list(set().union(*split) - self._known.keys()))
         return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
