@@ -27,9 +27,10 @@ from tenantmap.llm.exchange import join_notes, stored
 from tenantmap.session import materialize
 
 BANDS, BAND_ROWS = 32, 5
-SKETCH_BITS = 512
+# Samples and bits of the odd sketch; the bands use the first samples.
+SAMPLES, SKETCH_BITS = 640, 2048
 # Standard deviations by which an estimate may fall short of the limit and still be confirmed.
-MARGIN = 5
+MARGIN = 3
 STAR_ROUNDS = 2
 
 
@@ -51,7 +52,7 @@ def shingle_sets(docs: list[bytes], width: int) -> list[np.ndarray]:
 
 def _permutations() -> tuple[np.ndarray, np.ndarray]:
     random = np.random.default_rng(20_240_501)
-    n = BANDS * BAND_ROWS
+    n = SAMPLES
     return random.integers(0, 1 << 32, n, np.uint32), random.integers(0, 1 << 31, n, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -59,8 +60,8 @@ def minima(shingles: np.ndarray, flips: np.ndarray, factors: np.ndarray) -> np.n
     """The smallest permuted hash of a set for every permutation."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
     best = np.full(len(flips), 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(short), 256):
-        np.minimum(best, ((short[i:i + 256] ^ flips) * factors).min(axis=0), out=best)
+    for i in range(0, len(short), 64):
+        np.minimum(best, ((short[i:i + 64] ^ flips) * factors).min(axis=0), out=best)
     return best
 
 
@@ -85,7 +86,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 low = minima(found, flips, factors)
                 band = salt.copy()
-                for column in low.reshape(BANDS, BAND_ROWS).T:
+                for column in low[:BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).T:
                     band = words.mix(band + column)
                 rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), band.view(np.int64), odd_sketch(low)))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
@@ -106,12 +107,13 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 def _may_link(one: Column, other: Column, percent: int) -> Column:
     """Whether two odd sketches differ in few enough bits for the similarity limit."""
-    samples, limit = BANDS * BAND_ROWS, percent / 100
-    lowest = max(0.0, limit - MARGIN * (limit * (1 - limit) / samples) ** 0.5)
-    # Expected odd bits after 2 * samples * (1 - similarity) differing samples, and their spread.
-    odd = SKETCH_BITS / 2 * (1 - np.exp(-4 * samples * (1 - lowest) / SKETCH_BITS))
+    samples, limit = SAMPLES, percent / 100
+    # At the limit: parity flips from differing samples, the odd bits they leave, and the spread of both.
+    flips, kept = 2 * samples * (1 - limit), float(np.exp(-4 * samples * (1 - limit) / SKETCH_BITS))
+    odd = SKETCH_BITS / 2 * (1 - kept)
+    spread = (4 * samples * limit * (1 - limit) * kept ** 2 + flips * flips / SKETCH_BITS) ** 0.5
     differ = F.aggregate(F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
-    return differ <= float(odd + MARGIN * (odd * (1 - odd / SKETCH_BITS)) ** 0.5)
+    return differ <= float(odd + MARGIN * spread)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -133,17 +135,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = materialize(signed.where("same is not null").groupBy("same").agg(
         F.min(F.struct("doc_id", "bands", "sketch")).alias("r")).select("same", F.col("r.doc_id").alias("doc"), "r.bands", "r.sketch"))
     banded = classes.select("doc", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(banded.join(shared, "bucket").join(classes.select("doc", "sketch"), "doc"))
-    wanted = members.select("doc").distinct()
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    joined = stored(banded.join(shared, "bucket"), "buckets")
+    # The document that meets most others is the likely origin of its copies, and leads its buckets first.
+    wanted = stored(joined.groupBy("doc").agg(F.sum("n").alias("met")), "candidates")
+    members = materialize(joined.select("bucket", "doc").join(wanted, "doc").join(classes.select("doc", "sketch"), "doc"))
     texts = docs.select(docs["doc_id"].cast("long").alias("doc"), "text")
-    sets = stored(_full_sets(join_notes(texts, stored(wanted, "candidates"), "doc", "inner", "8"), width), "shingles")
+    sets = stored(_full_sets(join_notes(texts, wanted.select("doc"), "doc", "inner", "8"), width), "shingles")
     links, labels = None, wanted.select("doc", F.col("doc").alias("component"))
     for turn in range(STAR_ROUNDS + 1):
         open_ = members.join(labels, "doc")
         one = open_.select("bucket", F.col("doc").alias("a"), F.col("sketch").alias("a_sketch"), F.col("component").alias("a_in"))
         if turn < STAR_ROUNDS:
-            order = F.xxhash64("doc", F.lit(turn)) if turn else F.col("doc")
+            order = F.xxhash64("doc", F.lit(turn)) if turn else -F.col("met")
             first = F.min(F.struct(order.alias("order"), "doc", "sketch", "component"))
             other = open_.groupBy("bucket").agg(first.alias("r")).select("bucket", "r.*")
         else:
