@@ -31,7 +31,7 @@ from tenantmap.llm.exchange import stored
 FOLDS, HELD_OUT = 5, 1
 BLOCK_BYTES = 16 << 20
 ORDERS = (1, 2, 3, 5)
-SLOT_BITS = (16, 20, 20, 20, 21)  # of each order, then of the whole prefix
+SLOT_BITS = (16, 19, 19, 20, 21)  # of each order, then of the whole prefix
 OFFSETS = np.cumsum([0] + [1 << b for b in SLOT_BITS])
 SLOTS = int(OFFSETS[-1])
 CHUNK = 1 << 19
@@ -269,17 +269,17 @@ def score_documents(docs: DataFrame, group_column: str = "lang") -> DataFrame:
             by_class = np.stack([part.column(c).to_numpy() for c in _CLASS_COLUMNS], axis=1)
             ratio = np.log10((by_class / share + 1) / (n[:, None] + 1))  # how much likelier a class makes the word
             step = np.clip(np.rint(ratio / CLASS_STEP), -127, 127).astype(np.int8)
-            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array(mixer.score(spelled_) / np.log(10)),
+            yield pa.RecordBatch.from_arrays([part.column("word"), part.column("n"), pa.array((mixer.score(spelled_) / np.log(10)).astype(np.float32)),
                                               pa.array([r.tobytes() for r in step])], ["word", "n", "score", "classes"])
 
     def mass(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES)
         for batch in batches:
             step = np.frombuffer(b"".join(batch.column("classes").to_pylist()), np.int8).reshape(-1, CLASSES)
-            total += (10 ** batch.column("score").to_numpy()[:, None] * (10 ** (step * CLASS_STEP) - 1)).sum(axis=0)
+            total += (10 ** batch.column("score").to_numpy().astype(float)[:, None] * (10 ** (step * CLASS_STEP) - 1)).sum(axis=0)
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["mass"])
 
-    scored = stored(vocabulary.mapInArrow(score, "word binary, n long, score double, classes binary"), "scored-words")
+    scored = stored(vocabulary.mapInArrow(score, "word binary, n long, score float, classes binary"), "scored-words")
     # Scaling words up and down must leave a probability of one in all: words never seen keep theirs.
     extra = sum((np.frombuffer(r["mass"]) for r in scored.select("score", "classes").mapInArrow(mass, "mass binary").collect()), np.zeros(CLASSES))
     level = np.log10(np.maximum(1 + extra, 1e-3))
