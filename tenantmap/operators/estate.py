@@ -242,7 +242,7 @@ def duplicate_dataset_names(datasets: DataFrame) -> DataFrame:
              .where(F.col("name_key").isNotNull() & (F.col("name_key") != "")))
     return (keyed.groupBy("name_key")
             .agg(id_set("id").alias("dataset_ids"),
-                 F.size(F.collect_set("workspace_id")).cast("bigint").alias("n_workspaces"))
+                 F.count_distinct("workspace_id").cast("bigint").alias("n_workspaces"))
             .where(F.col("n_workspaces") >= 2)
             .select("name_key", F.size("dataset_ids").cast("bigint").alias("n_datasets"),
                     "n_workspaces", "dataset_ids"))

@@ -21,18 +21,6 @@ from tenantmap.tables import Catalog
 
 NODE_COLUMNS = ("id", "name", "type", "parent", "relatives")
 
-# The eight node types, in the order the node table lists them.
-NODE_TYPES = (
-    "workspaces",
-    "users",
-    "dataflows",
-    "dataflows_datasources",
-    "datasets",
-    "datasets_datasources",
-    "reports",
-    "dashboards",
-)
-
 # The five content categories listed per workspace.
 CATEGORIES = ("users", "dataflows", "datasets", "reports", "dashboards")
 
@@ -218,19 +206,12 @@ def build_nodes(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
     return nodes.distinct()
 
 
-def bounded_styles(styles: DataFrame) -> DataFrame:
-    """One style row per known node type: at most eight rows, whatever the input holds."""
-    return (styles.where(F.col("type").isin(*NODE_TYPES))
-            .groupBy("type")
-            .agg(F.min(F.struct("fill", "image")).alias("s"))
-            .select("type", "s.fill", "s.image"))
-
-
 def styled_nodes(nodes: DataFrame, styles: DataFrame) -> DataFrame:
     """Attach ``fill`` and ``image`` by node type; both NULL for a type without style.
 
-    The style side is cut to one row per known type before it is broadcast, so its
-    size is bounded by the number of node types.
+    If ``styles`` repeats a type, its least row counts. The planner broadcasts them if they
+    are small.
     """
-    return (nodes.join(F.broadcast(bounded_styles(styles)), "type", "left")
+    one = styles.groupBy("type").agg(F.min(F.struct("fill", "image")).alias("s")).select("type", "s.fill", "s.image")
+    return (nodes.join(one, "type", "left")
             .select(*NODE_COLUMNS, "fill", "image"))

@@ -107,9 +107,10 @@ def test_spark_csv_writer_round_trip(spark, out_dir):
     assert sorted(got) == sorted(want)
 
 
-def test_default_styles_cover_every_node_type(spark):
-    from tenantmap.operators.nodes import NODE_TYPES
-    assert {r["type"] for r in export.default_node_styles(spark).collect()} == set(NODE_TYPES)
+def test_every_stored_style_is_used(spark):
+    rows = [("a", "A", "gateways", [], [])]
+    styles = spark.createDataFrame([("gateways", "#102030", None)], "type STRING, fill STRING, image STRING")
+    assert nodes.styled_nodes(spark.createDataFrame(rows, NODE_SCHEMA), styles).first()["fill"] == "#102030"
 
 
 def test_diff_latest_in_store(spark, out_dir):
@@ -137,7 +138,7 @@ def test_csv_in_windows_1250(spark, out_dir):
     # Made-up rows with Polish letters that windows-1250 can encode.
     rows = [("p1", "Bożena żółć", "users", [], []), ("p2", 'Łódź, "north"', "reports", ["w1"], [])]
     flat = export.flat_nodes(nodes.styled_nodes(spark.createDataFrame(rows, NODE_SCHEMA),
-                                                export.default_node_styles(spark)))
+                                                spark.createDataFrame([], "type STRING, fill STRING, image STRING")))
     path = os.path.join(out_dir, "cp1250.csv")
     previous = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
