@@ -6,9 +6,10 @@ candidates. An odd sketch (the samples folded into a bitmap of parities) estimat
 similarity of a candidate pair from the population count of an XOR, and pairs that can
 reach the limit are confirmed on their full shingle sets.
 
-Only connection matters, so a bucket is not expanded into pairs: its members are compared
-with one leader, twice with different leaders, and then only members outside the bucket's
-largest component are compared with those of other components.
+Only connection matters, so a bucket is not expanded into pairs. First every document is
+compared with one leader of all its buckets, then with another leader in each bucket where
+the two are not connected yet, and then only members outside the bucket's largest component
+are compared with those of other components.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ BANDS, BAND_ROWS = 32, 5
 SAMPLES, SKETCH_BITS = 640, 2048
 # Standard deviations by which an estimate may fall short of the limit and still be confirmed.
 MARGIN = 3
-STAR_ROUNDS = 2
 
 
 def shingle_sets(docs: list[bytes], width: int) -> list[np.ndarray]:
@@ -124,6 +124,37 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
+def _leaders(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Every document with the leader of its buckets that meets most others: one pair a document, however many buckets the two share."""
+    first = members.groupBy("bucket").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("doc").alias("b"))).alias("lead"))
+    pairs = (members.select("bucket", F.col("doc").alias("a")).join(first, "bucket").where(F.col("a") != F.col("lead.b"))
+             .groupBy("a").agg(F.min("lead").alias("lead")).select("a", "lead.b"))
+    side = lambda x: sketches.select(F.col("doc").alias(x), F.col("sketch").alias(f"{x}_sketch"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _side(members: DataFrame, name: str, *more: str) -> DataFrame:
+    """Bucket members as one side of a pair: ``name`` is the document, and prefixes the other columns."""
+    return members.select("bucket", F.col("doc").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("sketch", "component", *more)))
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """The members of each bucket with one of them, where the two are not connected yet."""
+    first = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "sketch", "component"))
+    leaders = members.groupBy("bucket").agg(first.alias("r")).select("bucket", "r.*")
+    return _side(members, "a").join(_side(leaders, "b"), "bucket").where("a_component <> b_component")
+
+
+def _rest(members: DataFrame, bands: DataFrame) -> DataFrame:
+    """Every pair of a bucket that is not connected yet, once: in the first band that the two share."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    members = members.join(split, "bucket").join(bands, "doc")
+    return (_side(members, "a", "main", "bands").join(_side(members.where("component <> main"), "b", "bands"), "bucket")
+            .where("a_component <> b_component and (a_component = a_main or a < b)")
+            .where(F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket")))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest doc_id reachable by links) and ``kept`` (the doc_id is that one).
 
@@ -143,21 +174,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     texts = docs.select(docs["doc_id"].cast("long").alias("doc"), "text")
     sets = stored(_full_sets(join_notes(texts, wanted.select("doc"), "doc", "inner", "8"), width), "shingles")
     links, labels = None, wanted.select("doc", F.col("doc").alias("component"))
-    for turn in range(STAR_ROUNDS + 1):
-        open_ = members.join(labels, "doc")
-        one = open_.select("bucket", F.col("doc").alias("a"), F.col("sketch").alias("a_sketch"), F.col("component").alias("a_in"))
-        if turn < STAR_ROUNDS:
-            order = F.xxhash64("doc", F.lit(turn)) if turn else -F.col("met")
-            first = F.min(F.struct(order.alias("order"), "doc", "sketch", "component"))
-            other = open_.groupBy("bucket").agg(first.alias("r")).select("bucket", "r.*")
+    for turn in ("leaders", "stars", "rest"):
+        if turn == "leaders":
+            pairs = _leaders(members, classes)
         else:
-            per = open_.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-            main = per.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
-            other = open_.join(main, "bucket").where("component <> main")
-        other = other.select("bucket", F.col("doc").alias("b"), F.col("sketch").alias("b_sketch"), F.col("component").alias("b_in"))
-        pairs = one.join(other, "bucket").where((F.col("a_in") != F.col("b_in")) & _may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
+            open_ = members.join(labels, "doc")
+            pairs = _stars(open_) if turn == "stars" else _rest(open_, classes.select("doc", "bands"))
+        pairs = pairs.where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
         new = materialize(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets, percent))
-        if new.isEmpty() and turn:
+        if links is not None and new.isEmpty():
             continue
         links = new if links is None else links.unionByName(new)
         found = connected_components(links)
