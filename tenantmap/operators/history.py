@@ -148,13 +148,6 @@ def diff_changed(old: DataFrame, new: DataFrame) -> DataFrame:
     return _classified(g, []).select("key", "field", "old_value", "new_value")
 
 
-def diff_columns(old: DataFrame, new: DataFrame) -> list[tuple[str, str]]:
-    """Columns added to or removed from the schema between two tables."""
-    old_cols, new_cols = list(old.columns), list(new.columns)
-    return ([(c, "added") for c in new_cols if c not in old_cols]
-            + [(c, "removed") for c in old_cols if c not in new_cols])
-
-
 def export_column_changes(snapshots: DataFrame) -> DataFrame:
     """Columns that appear in or disappear from consecutive exports.
 
@@ -359,8 +352,9 @@ def merge_exports(history: DataFrame, merged_times: DataFrame, exports: DataFram
     earlier rows, so merging it again changes nothing; a late export is placed by its
     time. Returns the new history and the new list of merged export times.
 
-    Only ids that can change are recomputed: ids in the new exports and ids with a
-    version covering a new export time or the export just before it. Their versions are
+    Meant for late and repeated exports; :func:`merge_next` takes new ones in time order.
+    Only ids that can change are recomputed: ids in the new exports and ids with a version
+    in the time from the export before the first new one to the last. Their versions are
     expanded back to per-export rows; every other version is kept as stored.
     """
     new_kept = latest_row_per_key(exports)
@@ -369,13 +363,10 @@ def merge_exports(history: DataFrame, merged_times: DataFrame, exports: DataFram
     w = Window.orderBy("snapshot_ts")
     times = all_times.select("snapshot_ts", F.lag("snapshot_ts").over(w).alias("prev_ts"),
                              F.lead("snapshot_ts").over(w).alias("next_ts"))
-    # The new export times and their predecessors: a few timestamps per merge.
-    probes = sorted({t for r in times.join(new_times, "snapshot_ts").collect()
-                     for t in (r["snapshot_ts"], r["prev_ts"]) if t is not None})
-    covers = F.lit(False)
-    for t in probes:
-        at = F.lit(t).cast("timestamp")
-        covers = covers | ((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+    span = times.join(new_times, "snapshot_ts").agg(
+        F.min(F.coalesce("prev_ts", "snapshot_ts")).alias("low"), F.max("snapshot_ts").alias("high")).first()
+    covers = ((F.col("valid_from") <= F.lit(span["high"]).cast("timestamp"))
+              & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(span["low"]).cast("timestamp"))))
     affected = (new_kept.select(F.col("id").alias("aid"))
                 .unionByName(history.where(covers).select(F.col("id").alias("aid"))).distinct())
     same_id = F.col("id").eqNullSafe(F.col("aid"))
@@ -386,6 +377,28 @@ def merge_exports(history: DataFrame, merged_times: DataFrame, exports: DataFram
     return kept_as_is.select(*HISTORY_COLUMNS).unionByName(redone.select(*HISTORY_COLUMNS)), all_times
 
 
+def merge_next(history: DataFrame, export: DataFrame, ts: dt.datetime) -> DataFrame:
+    """Merge one export of time ``ts``, not older than any merged before, into a stored history.
+
+    Only open versions are compared with it: those that changed or left are closed, and
+    new and changed ids open a version. Closed versions stay as they are, so a merge costs
+    the same however long the history is. Merging the newest export again changes nothing.
+    """
+    at, none = F.lit(ts).cast("timestamp"), F.lit(None).cast("timestamp")
+    stored = (history.where("valid_to is null")
+              .select(F.col("id").alias("old_id"), F.col("valid_from").alias("since"), _kept().alias("o")))
+    new = latest_row_per_key(export).select("id", _kept().alias("n"))
+    same = F.col("o").eqNullSafe(F.col("n"))
+    before = F.when(F.col("o").isNotNull(), F.struct(
+        F.col("old_id").alias("id"), F.col("since").alias("valid_from"), F.when(~same, at).alias("valid_to"), F.col("o").alias("r")))
+    after = F.when(F.col("n").isNotNull() & ~same, F.struct(
+        F.col("id"), at.alias("valid_from"), none.alias("valid_to"), F.col("n").alias("r")))
+    merged = (stored.join(new, F.col("old_id").eqNullSafe(F.col("id")), "full")
+              .select(F.explode(F.array_compact(F.array(before, after))).alias("v"))
+              .select("v.id", "v.valid_from", "v.valid_to", *[F.col(f"v.r.{f}").alias(f) for f in VALUE_FIELDS]))
+    return history.where("valid_to is not null").select(*HISTORY_COLUMNS).unionByName(merged)
+
+
 def link_changes(snapshots: DataFrame) -> DataFrame:
     """Lineage links added or removed between consecutive exports.
 

@@ -54,9 +54,10 @@ def counted_by_table(spark: SparkSession, parsed: DataFrame) -> DataFrame:
     by catalog table to the work folder and read back, so each table's rows are one
     partition-pruned scan instead of a fresh shuffle per table."""
     path = new_work_dir(spark, "counted")
-    (counted_responses(parsed).where(F.col("table_name").isNotNull())
-     .write.partitionBy("table_name").parquet(path))
-    return spark.read.parquet(path)
+    counted = counted_responses(parsed).where(F.col("table_name").isNotNull())
+    counted.write.partitionBy("table_name").parquet(path)
+    # Without any valid response there are no files to take a schema from.
+    return spark.read.schema(counted.schema).parquet(path)
 
 
 def _of_table(counted: DataFrame, table: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tenantmap.operators import estate, graph, history, nodes
 from tenantmap.plans import catalog as catalog_plans
@@ -23,7 +24,7 @@ from tenantmap.tables import Catalog, read_table
 DEFAULT_OLD_DAY = "2026-11-12"
 DEFAULT_NEW_DAY = "2026-11-13"
 # Default export minute of a publishing run.
-DEFAULT_PUBLISH_TS = dt.datetime(2026, 12, 7, 12, 0)
+DEFAULT_PUBLISH_TS = dt.datetime(2026, 12, 7, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -296,17 +297,13 @@ def flapping_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def node_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every stored export into an empty history, as a first load does."""
+    """The stored history after the newest export: earlier exports are loaded in bulk and
+    stored, then the newest is merged as in a nightly run."""
     snaps = _snapshots(spark, root)
-    empty_history = spark.createDataFrame([], history_schema())
-    empty_times = snaps.select("snapshot_ts").limit(0)
-    merged, _ = history.merge_exports(empty_history, empty_times, snaps)
-    return merged
-
-
-def history_schema() -> str:
-    return ("id STRING, valid_from TIMESTAMP, valid_to TIMESTAMP, name STRING, type STRING, "
-            "parent STRING, relatives STRING, fill STRING, image STRING")
+    newest = snaps.agg(F.max("snapshot_ts")).first()[0]
+    path = new_work_dir(spark, "history")
+    history.node_history_scd2(snaps.where(F.col("snapshot_ts") < F.lit(newest))).write.parquet(path)
+    return history.merge_next(spark.read.parquet(path), snaps.where(F.col("snapshot_ts") == F.lit(newest)), newest)
 
 
 # Responses and crawls.
@@ -327,7 +324,8 @@ def validate_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return responses.scan_entity(responses.counted_responses(_parsed(spark, root)), table)
+    raw = responses.of_table(read_table(spark, root, "responses"), table)
+    return responses.scan_entity(responses.counted_responses(responses.parse_responses(raw)), table)
 
 
 def scan_workspaces(spark: SparkSession, root: str) -> DataFrame:
@@ -372,11 +370,11 @@ def ingest_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_plan(spark: SparkSession, root: str) -> DataFrame:
-    return responses.crawl_plan(_parsed(spark, root))
+    return responses.crawl_plan(materialize(_parsed(spark, root).drop("body")))
 
 
 def resume_crawl(spark: SparkSession, root: str) -> DataFrame:
-    return responses.resume_crawl(_parsed(spark, root))
+    return responses.resume_crawl(materialize(_parsed(spark, root).drop("body")))
 
 
 def crawl_changes(spark: SparkSession, root: str) -> DataFrame:

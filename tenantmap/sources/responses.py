@@ -1,10 +1,10 @@
 """Landed API responses: validation, entity scans, crawl bookkeeping.
 
-A landed response is ``request_id, path, status, fetched_at, body``. Bodies are parsed
-once, with one declared schema that holds every record field any entity reads; fields a
-record lacks read as NULL, and the rest of the body is skipped by the parser. A response
-is valid when its status is 200 and its body is JSON whose ``value`` is an array; an
-error body, a truncated body or a missing ``value`` is never read as an empty list.
+A landed response is ``request_id, path, status, fetched_at, body``. A response is valid
+when its status is 200 and its body is strictly one JSON object whose ``value`` is an
+array; an error body, a truncated body, text after the JSON or a missing ``value`` is never
+read as an empty list. Records are read with one declared schema that holds every field any
+entity uses; fields a record lacks read as NULL.
 
 For each path (query string included) only the latest valid response counts, ties
 broken by the larger request id; pages of one list are separate paths that share a
@@ -26,10 +26,8 @@ RECORD_FIELDS = (
     "datasourceType", "connectionDetails", "datasetId", "reportId",
 )
 
-BODY_SCHEMA = T.StructType([
-    T.StructField("value", T.ArrayType(T.StructType(
-        [T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])), True),
-])
+RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in RECORD_FIELDS])
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _W = r"^groups/([^/]+)"
 # Path shapes (without query string) and the endpoint each one names.
@@ -76,7 +74,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     list; ``records`` is the parsed ``value`` array (NULL when the body is unusable).
     """
     base = path_base("path")
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA)
+    # Inside an array, anything after the first JSON value shows: it adds elements or breaks the text.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "ARRAY<STRUCT<value: ARRAY<STRING>>>", STRICT_JSON)
+    value = F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))["value"])
     return (responses
             .withColumn("base", base)
             .withColumn("endpoint", endpoint_of(F.col("base")))
@@ -85,8 +85,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             .withColumn("parent_id", F.when(F.col("endpoint").isin(
                 "dataflow_datasources", "dataset_datasources", "tiles"),
                 F.regexp_extract("base", r"^groups/[^/]+/[^/]+/([^/]+)/", 1)))
-            .withColumn("records", parsed["value"])
-            .withColumn("valid", (F.col("status") == 200) & F.col("records").isNotNull())
+            .withColumn("records", F.transform(value, lambda r: F.from_json(r, RECORD_SCHEMA, STRICT_JSON)))
+            .withColumn("valid", F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("records").isNotNull())
             .withColumn("n_records", F.when(F.col("valid"), F.size("records")).cast("int")))
 
 
@@ -143,7 +143,7 @@ def entity_columns(table: str) -> list[Column]:
                         .otherwise(F.lit("datasets")).alias("owner_type"),
                         F.col("parent_id").alias("owner_id"),
                         _r("datasourceType").alias("datasource_type"),
-                        canonical_json(_r("connectionDetails")).alias("connection_details")],
+                        F.coalesce(canonical_json(_r("connectionDetails")), _r("connectionDetails")).alias("connection_details")],
         "reports": [F.col("workspace_id"), _r("id").alias("id"), _r("name").alias("name"),
                     _r("datasetId").alias("dataset_id")],
         "dashboards": [F.col("workspace_id"), _r("id").alias("id"), _r("displayName").alias("display_name")],
@@ -157,6 +157,11 @@ def endpoints_of(table: str) -> tuple[str, ...]:
     return tuple(e for e, t in ENDPOINT_TABLE.items() if t == table)
 
 
+def of_table(responses: DataFrame, table: str) -> DataFrame:
+    """The raw responses of the lists that fill one catalog table, chosen by path before any body is parsed."""
+    return responses.where(endpoint_of(path_base("path")).isin(*endpoints_of(table)))
+
+
 def scan_entity(counted: DataFrame, table: str) -> DataFrame:
     """Rows of one catalog table from the counted responses of its endpoints."""
     return _records(counted, endpoints_of(table)).select(*entity_columns(table))

@@ -2,13 +2,14 @@
 
 Layout below a root folder:
 
-``snapshots/snapshot=<yyyyMMdd'T'HHmm>/``  Parquet rows of one export
+``snapshots/snapshot=<UTC time>/``         Parquet rows of one export
 ``markers/``                               one JSON record per completed export, appended
                                            after the export's data is written
 ``changes/pair=<new> VS <old>/``           JSON change set of one export pair
 
-A second export in the same minute replaces the first (dynamic partition overwrite);
-rows that arrive in several parts for one export are added to it instead.
+A second export of the same time replaces the first (dynamic partition overwrite);
+rows that arrive in several parts for one export are added to it instead, and the last
+part completes it.
 Readers list markers, never bare data folders, so a partly written export is never
 diffed. Marker names do not start with ``_`` or ``.``, which Spark's listing skips.
 """
@@ -22,9 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-STAMP_FORMAT = "yyyyMMdd'T'HHmm"
-_PY_STAMP = "%Y%m%dT%H%M"
-
 MARKER_SCHEMA = T.StructType([
     T.StructField("snapshot_ts", T.TimestampType(), True),
     T.StructField("stamp", T.StringType(), True),
@@ -33,7 +31,12 @@ MARKER_SCHEMA = T.StructType([
 
 
 def stamp_of(ts: dt.datetime) -> str:
-    return ts.strftime(_PY_STAMP)
+    """Name of an export: its UTC minute, with seconds and microseconds only if it has any.
+
+    A time without a zone is in the local time of this process, as Spark reads and returns it.
+    """
+    ts = ts.astimezone(dt.timezone.utc)
+    return ts.strftime("%Y%m%dT%H%M%S%f" if ts.second or ts.microsecond else "%Y%m%dT%H%M")
 
 
 def write_export(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetime) -> None:
@@ -48,12 +51,14 @@ def write_export(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetim
     marker.coalesce(1).write.mode("append").json(os.path.join(root, "markers"))
 
 
-def land_rows(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetime) -> None:
-    """Add rows that arrived for the export of minute ``ts`` (an export may land in
-    several parts), then write a marker for it."""
+def land_rows(spark: SparkSession, rows: DataFrame, root: str, ts: dt.datetime, complete: bool = True) -> None:
+    """Add rows that arrived for the export of time ``ts``. An export may land in several
+    parts; only the last one, landed with ``complete``, writes its marker."""
     stamp = stamp_of(ts)
     (rows.withColumn("snapshot", F.lit(stamp))
      .write.mode("append").partitionBy("snapshot").parquet(os.path.join(root, "snapshots")))
+    if not complete:
+        return
     n = spark.read.parquet(os.path.join(root, "snapshots")).where(F.col("snapshot") == stamp).count()
     marker = spark.createDataFrame([(ts, stamp, n)], MARKER_SCHEMA)
     marker.coalesce(1).write.mode("append").json(os.path.join(root, "markers"))

@@ -1,13 +1,11 @@
 """Continuous ingest of landed API responses into the catalog tables.
 
-Responses are read as a file stream in landing order. Each micro-batch parses its
-bodies once and upserts, per path, the response that counts (latest valid fetch, ties
-by request id) into a table of counted responses. That table is hash-partitioned by
-path into buckets; a micro-batch rewrites only the buckets its paths fall in, after
-materializing the merged rows, so the rewrite never reads the files it replaces. A
-later valid fetch of a path therefore removes the records of the earlier one. Invalid
-responses go to a quarantine table partitioned by micro-batch. Replaying a micro-batch
-rewrites the same partitions with the same rows.
+Responses are read as a file stream in landing order. Each micro-batch parses its bodies
+once and adds its valid responses to a table under the batch's number; nothing stored by
+an earlier batch is rewritten, and replaying a batch after a failure writes the same rows
+again. Readers pick, per path, the response that counts (latest valid fetch, ties by
+request id), so a later fetch removes the records of the earlier one. Invalid responses go
+to a quarantine table, also by batch.
 
 The catalog tables are views over the counted responses (one explode per table).
 """
@@ -17,7 +15,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,43 +23,36 @@ from tenantmap.session import materialize
 from tenantmap.sources import responses
 from tenantmap.tables import CATALOG_TABLES, RESPONSES_SCHEMA
 
-COUNTED_COLUMNS = ("bucket", "path", "base", "endpoint", "workspace_id", "parent_id", "request_id",
-                   "fetched_at", "records")
+STORED_COLUMNS = ("path", "base", "endpoint", "workspace_id", "parent_id", "request_id", "fetched_at", "records", "valid")
 
 
-def update_counted(spark: SparkSession, batch: DataFrame, epoch: int, out_root: str, buckets: int) -> None:
-    """Merge one micro-batch of responses into the counted-response table."""
-    parsed = responses.parse_responses(batch).withColumn(
-        "bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
-    parsed = materialize(parsed)
+def store_batch(batch: DataFrame, epoch: int, out_root: str) -> None:
+    """Store one micro-batch of responses: valid ones parsed, the others in quarantine."""
+    parsed = materialize(responses.parse_responses(batch))
     (responses.validate_responses(parsed).where(F.col("verdict").isin("http_error", "malformed"))
-     .withColumn("epoch", F.lit(epoch).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-     .parquet(os.path.join(out_root, "quarantine")))
-    fresh = parsed.where(F.col("valid")).select(*COUNTED_COLUMNS)
-    touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    counted_path = os.path.join(out_root, "counted")
+     .write.mode("overwrite").parquet(os.path.join(out_root, "quarantine", f"epoch={epoch}")))
+    (parsed.where("valid").select(*STORED_COLUMNS)
+     .write.mode("overwrite").parquet(os.path.join(out_root, "valid", f"epoch={epoch}")))
+
+
+def _counted(spark: SparkSession, out_root: str) -> DataFrame:
+    """The stored response that counts for each path; none before the first batch."""
+    stored = responses.parse_responses(spark.createDataFrame([], RESPONSES_SCHEMA)).select(*STORED_COLUMNS)
     try:
-        stored = spark.read.parquet(counted_path).where(F.col("bucket").isin(*touched)).select(*COUNTED_COLUMNS)
-        candidates = stored.unionByName(fresh)
-    except AnalysisException:
-        candidates = fresh
-    w = Window.partitionBy("path").orderBy(F.desc("fetched_at"), F.desc("request_id"))
-    winners = materialize(candidates.withColumn("pos", F.row_number().over(w)).where("pos = 1").drop("pos"))
-    (winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-     .parquet(counted_path))
+        stored = spark.read.schema(stored.schema).parquet(os.path.join(out_root, "valid"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    return responses.counted_responses(stored)
 
 
 def stream_ingest_responses(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                            buckets: int = 64, files_per_batch: int = 1,
-                            available_now: bool = True) -> StreamingQuery:
+                            files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the ingest of response files landing in ``landing`` (Parquet)."""
     source = (spark.readStream.schema(RESPONSES_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
     writer = (source.writeStream
-              .foreachBatch(lambda df, epoch: update_counted(spark, df, epoch, out_root, buckets))
+              .foreachBatch(lambda df, epoch: store_batch(df, epoch, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -69,13 +60,12 @@ def stream_ingest_responses(spark: SparkSession, landing: str, out_root: str, ch
 
 def ingested_table(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """One catalog table as it stands after the ingest so far."""
-    counted = spark.read.parquet(os.path.join(out_root, "counted"))
-    return responses.scan_entity(counted, table)
+    return responses.scan_entity(_counted(spark, out_root), table)
 
 
 def ingest_summary(spark: SparkSession, out_root: str) -> DataFrame:
     """Per catalog table: rows now in it and paths (query string included) loaded."""
-    counted = spark.read.parquet(os.path.join(out_root, "counted"))
+    counted = materialize(_counted(spark, out_root))
     out = None
     for table in CATALOG_TABLES:
         mine = counted.where(F.col("endpoint").isin(*responses.endpoints_of(table)))

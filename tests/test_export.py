@@ -5,6 +5,8 @@ import glob
 import io
 import os
 
+import pytest
+
 from tenantmap.operators import nodes
 from tenantmap.sources import export
 from tenantmap.tables import NODE_SCHEMA
@@ -147,6 +149,8 @@ def test_csv_in_windows_1250(spark, out_dir):
         raw = open(glob.glob(os.path.join(path, "part-*.csv"))[0], "rb").read()
         assert "Bożena żółć".encode("cp1250") in raw
         back = sorted((r["id"], r["name"]) for r in export.read_nodes_csv(spark, path, encoding="windows-1250").collect())
+        with pytest.raises(ValueError, match="p2"):
+            export.write_nodes_csv(flat.replace("Łódź, \"north\"", "日本 ż", "name"), path + ".lost", encoding="windows-1250")
     finally:
         spark.conf.set("spark.sql.legacy.javaCharsets", previous)
     assert back == [("p1", "Bożena żółć"), ("p2", 'Łódź, "north"')]

@@ -175,3 +175,13 @@ def test_merge_keeps_an_id_that_cleans_to_null(spark):
         hist, merged = hist.checkpoint(), merged.checkpoint()
     assert versions(hist) == versions(history.node_history_scd2(s))
     assert sum(1 for v in versions(hist) if v[0] is None) == 2
+
+
+def test_merging_exports_in_time_order(spark):
+    rows = random_exports(33, n_exports=5)
+    s = frame(spark, rows)
+    times = sorted({r[0] for r in rows})
+    merged = history.node_history_scd2(s.where(F.col("snapshot_ts") == times[0]))
+    for ts in (*times[1:], times[-1]):
+        merged = history.merge_next(merged, s.where(F.col("snapshot_ts") == ts), ts).checkpoint()
+    assert versions(merged) == versions(history.node_history_scd2(s))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from tenantmap.plans import catalog
 from tenantmap.sources import responses
 from tenantmap.tables import RESPONSES_SCHEMA
 
@@ -68,3 +69,21 @@ def test_quarantine_keeps_every_response_that_is_not_ok(spark):
            for r in responses.quarantine_rows(verdicts, raw).collect()}
     assert got == {2: ("http_error", False), 3: ("malformed", False), 5: ("malformed", False),
                    6: ("superseded", False), 9: ("malformed", True)}
+
+
+def test_bodies_are_judged_strictly(spark):
+    # Made-up bodies, most of them deliberately broken.
+    bodies = [('{"value":[]}', 0), ('{"value":[1,{"id":"a"}]}', 2), ('{"value":[{"id":"a"}]} trailing', None),
+              ("{'value':[]}", None), ('{"value":[NaN]}', None), ('{"value":{}}', None), ('{"error":{}}', None),
+              ('{"value":[]},{"value":[]}', None), ("", None), (None, None), ('{"value":[{"id":"a"', None)]
+    at = dt.datetime(2026, 1, 1)
+    raw = spark.createDataFrame([(i, f"groups/w{i}/users", 200, at, b) for i, (b, _) in enumerate(bodies)], RESPONSES_SCHEMA)
+    got = {r["request_id"]: r for r in responses.validate_responses(responses.parse_responses(raw)).collect()}
+    for i, (body, n) in enumerate(bodies):
+        assert (got[i]["verdict"], got[i]["n_records"]) == ("malformed" if n is None else "ok", n), body
+
+
+def test_ingest_during_an_outage(spark, out_dir):
+    raw = spark.createDataFrame([(1, "groups", 503, dt.datetime(2026, 1, 1), None)], RESPONSES_SCHEMA)
+    rows = {r["table_name"]: r for r in catalog.ingest_catalog(spark, raw, out_dir + "/catalog").collect()}
+    assert len(rows) == 9 and rows["workspaces"]["paths_failed"] == 1 and rows["workspaces"]["rows_written"] == 0

@@ -87,10 +87,28 @@ def test_export_landing_in_parts(spark, out_dir):
     t0, t1 = dt.datetime(2026, 1, 1, 6), dt.datetime(2026, 1, 2, 6)
     landing, out, ckpt = (os.path.join(out_dir, n) for n in ("landing", "out", "ckpt"))
     store.land_rows(spark, frame(spark, export_rows(t0, [("a", "A", None), ("b", "B", None)])), landing, t0)
-    store.land_rows(spark, frame(spark, export_rows(t1, [("a", "A", None)])), landing, t1)
-    changes.stream_changes(spark, landing, out, ckpt).awaitTermination()
-    assert [r["change"] for r in changes.read_change_history(spark, out).collect()] == ["removed"]
-    # The rest of the newer export arrives later.
-    store.land_rows(spark, frame(spark, export_rows(t1, [("b", "B", None)])), landing, t1)
+    store.land_rows(spark, frame(spark, export_rows(t1, [("a", "A", None)])), landing, t1, complete=False)
     changes.stream_changes(spark, landing, out, ckpt).awaitTermination()
     assert changes.read_change_history(spark, out).count() == 0
+    # The rest of the newer export arrives later and completes it.
+    store.land_rows(spark, frame(spark, export_rows(t1, [("b", "C", None)])), landing, t1)
+    changes.stream_changes(spark, landing, out, ckpt).awaitTermination()
+    assert [r["change"] for r in changes.read_change_history(spark, out).collect()] == ["changed"]
+
+
+def test_exports_of_one_minute_stay_apart(spark, out_dir):
+    t0, t1 = dt.datetime(2026, 1, 1, 6, 0, 5), dt.datetime(2026, 1, 1, 6, 0, 45)
+    landing, out, ckpt = (os.path.join(out_dir, n) for n in ("landing", "out", "ckpt"))
+    store.land_rows(spark, frame(spark, export_rows(t0, [("a", "A", None)])), landing, t0)
+    store.land_rows(spark, frame(spark, export_rows(t1, [("b", "B", None)])), landing, t1)
+    changes.stream_latest_nodes(spark, landing, out, ckpt).awaitTermination()
+    assert [r["id"] for r in changes.read_latest_nodes(spark, out).collect()] == ["b"]
+
+
+def test_ingest_stream_during_an_outage(spark, out_dir):
+    landing, out, ckpt = (os.path.join(out_dir, n) for n in ("landing", "out", "ckpt"))
+    assert ingest.ingest_summary(spark, out).count() == 9
+    failed = [(1, "groups/w1/users", 503, dt.datetime(2026, 12, 7, 1), None)]
+    spark.createDataFrame(failed, RESPONSES_SCHEMA).write.parquet(landing)
+    ingest.stream_ingest_responses(spark, landing, out, ckpt).awaitTermination()
+    assert {r["rows_written"] for r in ingest.ingest_summary(spark, out).collect()} == {0}
