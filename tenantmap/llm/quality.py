@@ -3,6 +3,9 @@
 Natural prose compresses to a stable share of its size that depends on length. A document
 is compressed as a whole and in fixed chunks; each ratio (compressed size / size) must lie
 in the band of its length. Text below the band repeats itself, text above it is noise.
+UTF-8 spends up to four bytes on a character, and all but the last hardly vary, which looks
+like repetition. So the lower limits hold for a form with one byte for each frequent
+character, in which an alphabet's place in Unicode makes no difference.
 """
 
 from __future__ import annotations
@@ -17,10 +20,14 @@ from pyspark.sql import DataFrame
 
 from tenantmap.llm import words
 
-# Size in bytes up to which a band holds, and its lowest and highest accepted ratio.
-BANDS = ((64, 0.70, 1.50), (128, 0.65, 1.30), (256, 0.55, 1.05), (512, 0.50, 0.85), (1024, 0.45, 0.78),
-         (2048, 0.42, 0.72), (8192, 0.40, 0.68), (32768, 0.36, 0.65), (1 << 62, 0.30, 0.65))
-CHUNK_BYTES = 4096
+# Size in bytes up to which a band holds, its lowest accepted ratio in the short form and its highest in UTF-8.
+# The lowest lie below 95 % or more of all pieces of licences, manuals and program messages in Latin, Greek, Cyrillic, Hebrew,
+# Arabic, Indic, Thai, Georgian, Korean, Japanese and Chinese script.
+BANDS = ((64, 0.60, 1.50), (128, 0.55, 1.30), (256, 0.44, 1.05), (512, 0.36, 0.85), (1024, 0.35, 0.78),
+         (2048, 0.33, 0.72), (8192, 0.30, 0.68), (32768, 0.28, 0.65), (1 << 62, 0.25, 0.65))
+CHUNK_CHARS = 4096
+# Characters beyond ASCII that get one byte; others get two, of which the first is one of the bytes left.
+SHORT = 96
 BAD_CHUNK_SHARE = 0.5
 LEVEL = 3
 MIN_WORDS = 10
@@ -33,24 +40,43 @@ REPORT = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lin
           "base_failed boolean, kept boolean, ratio double, bad_chunks long, n_chunks long")
 
 
-def _in_band(size: int, ratio: float) -> bool:
-    for most, low, high in BANDS:
-        if size <= most:
-            return low <= ratio <= high
-    return True
+def short_form(text: str) -> bytes:
+    """One byte for ASCII and for the text's most frequent other characters, two for the rest."""
+    if text.isascii():
+        return text.encode()
+    distinct, place, counts = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_inverse=True, return_counts=True)
+    others = np.flatnonzero(distinct > 127)
+    others = others[np.argsort(-counts[others], kind="stable")]
+    first, second = distinct.astype(np.int64), np.full(len(distinct), -1)
+    rare = np.arange(len(others) - SHORT) if len(others) > SHORT else np.zeros(0, np.int64)
+    first[others[:SHORT]] = 128 + np.arange(min(SHORT, len(others)))
+    first[others[SHORT:]], second[others[SHORT:]] = 128 + SHORT + (rare >> 8) % (128 - SHORT), rare & 255
+    pairs = np.stack([first[place], second[place]], axis=1).ravel()
+    return pairs[pairs >= 0].astype(np.uint8).tobytes()
 
 
-def compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, int, int, bool]:
+def _limits(size: int) -> tuple[float, float]:
+    return next((low, high) for most, low, high in BANDS if size <= most)
+
+
+def _measured(text: str, packer: zstandard.ZstdCompressor) -> tuple[float, bool]:
+    """Ratio of the short form, and whether the text is neither repetitive nor noise."""
+    full, short = text.encode(), short_form(text)
+    ratio = len(packer.compress(short)) / len(short)
+    top = ratio if full == short else len(packer.compress(full)) / len(full)
+    return ratio, _limits(len(short))[0] <= ratio and top <= _limits(len(full))[1]
+
+
+def compression(text: str, packer: zstandard.ZstdCompressor) -> tuple[float, int, int, bool]:
     """Whole-text ratio, chunks out of their band, chunks, and whether the text passes."""
     if not text:
         return 0.0, 0, 0, False
-    ratio = len(packer.compress(text)) / len(text)
-    chunks = [text[i:i + CHUNK_BYTES] for i in range(0, len(text), CHUNK_BYTES)] if len(text) > CHUNK_BYTES else [text]
-    if len(chunks) > 1 and len(chunks[-1]) < CHUNK_BYTES // 2:
+    ratio, passed = _measured(text, packer)
+    chunks = [text[i:i + CHUNK_CHARS] for i in range(0, len(text), CHUNK_CHARS)]
+    if len(chunks) > 1 and len(chunks[-1]) < CHUNK_CHARS // 2:
         chunks[-2:] = [chunks[-2] + chunks[-1]]
-    ratios = [ratio] if len(chunks) == 1 else [len(packer.compress(c)) / len(c) for c in chunks]
-    bad = sum(not _in_band(len(c), r) for c, r in zip(chunks, ratios))
-    return ratio, bad, len(chunks), _in_band(len(text), ratio) and bad <= BAD_CHUNK_SHARE * len(chunks)
+    bad = int(not passed) if len(chunks) == 1 else sum(not _measured(c, packer)[1] for c in chunks)
+    return ratio, bad, len(chunks), passed and bad <= BAD_CHUNK_SHARE * len(chunks)
 
 
 def repeated_words(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -83,7 +109,7 @@ def judge(docs: list[bytes]) -> dict[str, list]:
     for raw in docs:
         text = raw.decode("utf-8", "replace")
         lines = [x for x in text.split("\n") if x.strip(SPACES)]
-        ratio, bad, chunks, passed = compression(raw, packer)
+        ratio, bad, chunks, passed = compression(text, packer)
         for k, v in (("word_chars", len(text) - sum(map(text.count, SPACES))), ("n_symbols", sum(map(text.count, SYMBOLS))),
                      ("n_dup_lines", len(lines) - len(set(lines))), ("ratio", ratio), ("bad_chunks", bad),
                      ("n_chunks", chunks), ("passed", passed)):

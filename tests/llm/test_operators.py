@@ -4,9 +4,11 @@ All texts here are made up for the tests, control strings in chat turns included
 """
 
 import random
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -106,6 +108,17 @@ def test_quality_counts(docs, texts):
     assert quality.keep_good(docs).columns == docs.columns
 
 
+def test_quality_is_the_same_in_every_script():
+    latin = prose(7, 900).replace("é", "i").replace("ü", "j")
+    other = [latin.translate({ord(c): first + i for i, c in enumerate("abcdefghij")}) for first in (0x430, 0x915, 0xAC00)]
+    assert all(quality.judge([t.encode() for t in (latin, *other)])["kept"])
+    manual = [t.encode() for t in topics.values() if len(t) > 2000 and "+---" not in t]  # real English prose, without drawn tables
+    judged = quality.judge(manual)
+    assert (judged["kept"] | judged["base_failed"]).all()
+    again = " ".join(" ".join(random.Random(i).sample(["один", "два", "три", "шесть"], 4)) for i in range(300))
+    assert not quality.compression(again, zstandard.ZstdCompressor(level=3))[3]
+
+
 def test_pages():
     html = "<nav>Menu</nav><article><h1>Tom &amp; co</h1><p>A  long\n text that goes on.<p>Short.</article><div class='comments'>First!</div><footer>c</footer>"
     assert pages.main_text(html) == "Tom & co\n\nA long text that goes on.\n\nShort."
