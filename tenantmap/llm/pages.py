@@ -2,9 +2,12 @@
 
 The standard library's parser streams tags and text. Every block of text is a line with
 the number of its tags. The ratio of characters to tags per line is smoothed with a
-Gaussian kernel, and lines above the standard deviation are content. The regions (article,
-or the closest container) that hold content lines are the main text, with all their lines,
-so that short paragraphs between long ones stay.
+Gaussian kernel, and lines above the standard deviation are content. The articles that hold
+content lines are the main text, or else the closest containers of content lines,
+with all their lines, so that short paragraphs between long ones stay.
+
+Names such as "has-sidebar" and forms may mark an advertisement or the whole page. So marked
+text is kept until the page is read, and only left out where it is not the bulk of it.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import DataFrame
 
 from tenantmap.llm import words
 
-# Elements that are never main text, and words in a class, id or role that mark such an element.
-SKIPPED = frozenset("head script style noscript template nav header footer aside form button select textarea iframe svg canvas dialog".split())
+# Elements that are never main text, and words in a class, id or role that mark what is probably none, as a form does.
+SKIPPED = frozenset("head script style noscript template nav header footer aside button select textarea iframe svg canvas dialog".split())
 MARKS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disqus
     footer header login menu nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social
     sponsor sponsored subscribe widget contentinfo complementary search""".split())
@@ -32,53 +35,61 @@ SIGMA = 1.0
 
 
 class PageLines(HTMLParser):
-    """Collects ``lines``: text, tags, region number and whether the region is an article."""
+    """Collects lines of text with their tags, and the tree of containers and marked elements that hold them."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self._text: list[str] = []
+        self._lines: list[tuple[list[tuple[str, int]], int, int]] = []  # pieces of text with their element, tags, element
+        self._text: list[tuple[str, int]] = []
         self._tags = 0
-        self._regions: list[tuple[str, int, bool]] = [("", 0, False)]
-        self._count = 0
+        # Of each element: the one around it, the outermost article around it or 0, whether it is marked.
+        self.parents, self.articles, self._marked = [0], [0], [False]
+        self._mains: set[int] = set()
+        self._open: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, element, tags before it
         self._skipped = ""
         self._depth = 0
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            _, region, main = self._regions[-1]
-            self.lines.append((text, self._tags, region, main))
+        if any(text.strip() for text, _ in self._text):
+            self._lines.append((self._text, self._tags, self._open[-1][1]))
             self._tags = 0
-        self._text.clear()
+        self._text = []
+
+    def _is_skipped(self, tag: str) -> bool:
+        return tag in SKIPPED and (tag != "header" or not self.articles[self._open[-1][1]])  # an article's own header holds its title
 
-    def _is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
-            return tag != "header" or not self._regions[-1][2]  # an article's own header holds its title
+    @staticmethod
+    def _is_marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "article", "main"):
             return False
-        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())) for name, value in attrs)
+        return tag == "form" or any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(re.split(r"[^a-z0-9]+", value.lower())) for name, value in attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._skipped:
             self._depth += tag == self._skipped
             return
         if tag == "body":
-            self._text.clear()
-        if tag not in VOID and self._is_skipped(tag, attrs):
-            if tag in BLOCKS or tag in SKIPPED:
-                self._end_line()
+            self._text = []
+        if self._is_skipped(tag):
+            self._end_line()
             self._skipped, self._depth = tag, 1
             return
-        self._tags += 1
-        if tag in BLOCKS:
+        marked = tag not in VOID and self._is_marked(tag, attrs)
+        self._tags += not marked
+        if tag in BLOCKS or tag == "form":
             self._end_line()
         elif tag == "br":
-            self._text.append(" ")
-        if tag in REGIONS:
-            self._count += 1
-            _, region, main = self._regions[-1]
-            # What lies in an article belongs to it.
-            self._regions.append((tag, region if main else self._count, main or tag in ("article", "main")))
+            self._text.append((" ", self._open[-1][1]))
+        if marked or tag in REGIONS or tag not in VOID and any(tag == t for t, _, _ in self._open):
+            around, new = self._open[-1][1], len(self.parents)
+            self.parents.append(around)
+            self._marked.append(marked)
+            self.articles.append(self.articles[around] or (new if tag in ("article", "main") else 0))
+            if tag == "main":
+                self._mains.add(new)
+            self._open.append((tag, new, self._tags))
+            if marked:
+                self._tags = 0
 
     def handle_endtag(self, tag: str) -> None:
         if self._skipped:
@@ -87,13 +98,14 @@ class PageLines(HTMLParser):
                 self._skipped = ""
             return
         self._tags += 1
-        if tag in BLOCKS:
+        if tag in BLOCKS or tag == "form":
             self._end_line()
-        if tag in REGIONS:
-            for i in range(len(self._regions) - 1, 0, -1):
-                if self._regions[i][0] == tag:
-                    del self._regions[i:]
-                    break
+        for i in range(len(self._open) - 1, 0, -1):
+            if self._open[i][0] == tag:
+                # Tags of a marked element don't count for the text around it.
+                self._tags = next((tags for _, element, tags in self._open[i:] if self._marked[element]), self._tags)
+                del self._open[i:]
+                break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -102,12 +114,47 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self._skipped:
-            self._text.append(data)
+            self._text.append((data, self._open[-1][1]))
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
+    def _left_out(self) -> list[bool]:
+        """Whether each element lies in a marked one that is not the bulk of the page.
+
+        The bulk holds the main element, or an article longer than all unmarked text, or, if
+        no article is unmarked, more than half of the text.
+        """
+        n = len(self.parents)
+        sizes, longest, under = [0] * n, [0] * n, [False] * n
+        for i in range(1, n):
+            under[i] = self._marked[i] or under[self.parents[i]]
+        unmarked, has_article = 0, False
+        for pieces, _, _ in self._lines:
+            for text, element in pieces:
+                size = len(text.strip())
+                sizes[element] += size
+                if size and not under[element]:
+                    unmarked += size
+                    has_article = has_article or self.articles[element] > 0
+        total = sum(sizes)
+        for i in range(n - 1, 0, -1):
+            if self.articles[i] == i and sizes[i]:
+                longest[i] = total + 1 if i in self._mains else sizes[i]
+            sizes[self.parents[i]] += sizes[i]
+            longest[self.parents[i]] = max(longest[self.parents[i]], longest[i])
+        out = [False] * n
+        for i in range(1, n):
+            out[i] = out[self.parents[i]] or self._marked[i] and (has_article or 2 * sizes[i] <= total) and longest[i] <= unmarked
+        return out
+
+    def lines(self) -> list[tuple[str, int, int]]:
+        """Text, tags and element of every line that is not left out."""
+        out = self._left_out()
+        found = ((" ".join("".join(t for t, element in pieces if not out[element]).split()), tags, element) for pieces, tags, element in self._lines)
+        return [line for line in found if line[0]]
+
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
     """Lines whose smoothed ratio reaches the standard deviation of all."""
@@ -122,16 +169,17 @@ def main_text(html: str) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    if not page.lines:
+    lines = page.lines()
+    if not lines:
         return ""
-    ratios = np.array([len(text) / max(1, tags) for text, tags, _, _ in page.lines])
+    ratios = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     content = content_lines(ratios) & (ratios >= ratios.std() / 2)
     if not content.any():
         content = ratios >= ratios.max()
-    held = [line for line, is_content in zip(page.lines, content) if is_content]
-    articles = {region for _, _, region, main in held if main}
-    chosen = articles or {region for _, _, region, _ in held}
-    return "\n\n".join(text for text, _, region, _ in page.lines if region in chosen)
+    held = {element for (_, _, element), is_content in zip(lines, content) if is_content}
+    if articles := {page.articles[element] for element in held} - {0}:
+        return "\n\n".join(text for text, _, element in lines if page.articles[element] in articles)
+    return "\n\n".join(text for text, _, element in lines if element in held)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -125,6 +125,17 @@ def test_pages():
     assert pages.main_text("") == ""
 
 
+def test_marked_wrappers_keep_their_article():
+    text = "A long sentence of the article that goes on and on."
+    advert = "<div class='ad'>Buy</div>"
+    for body in (f"<article><p>{text}</p></article>", f"<main><p>{text}</p></main>", f"<div><p>{text}</p></div>"):
+        for wrapper in ("div class='content has-sidebar'", "div id='no-sidebar'", "form method='post'", "span class='share'"):
+            html = f"<body><{wrapper}>{advert}{body}</{wrapper.split()[0]}><form>Search</form></body>"
+            assert pages.main_text(html) == text, html
+    assert pages.main_text(f"<article><p>{text} <span class='ad'>Buy</span> More.</p></article>") == text + " More."
+    assert pages.main_text(f"<div class='ad'>{text}</div><article><p>Short.</p></article>") == "Short."
+
+
 def test_vectors_find_links(spark):
     random_ = np.random.default_rng(5)
     base = random_.standard_normal((60, 16))
