@@ -3,8 +3,8 @@
 The standard library's parser streams tags and text. Every block of text is a line with
 the number of its tags. The ratio of characters to tags per line is smoothed with a
 Gaussian kernel, and lines above the standard deviation are content. The articles that hold
-content lines are the main text, or else the closest containers of content lines,
-with all their lines, so that short paragraphs between long ones stay.
+content lines are the main text, or else the closest common container of all content lines,
+with all their lines, so that short paragraphs and headings between long ones stay.
 
 Names such as "has-sidebar" and forms may mark an advertisement or the whole page. So marked
 text is kept until the page is read, and only left out where it is not the bulk of it.
@@ -155,6 +155,13 @@ class PageLines(HTMLParser):
         found = ((" ".join("".join(t for t, element in pieces if not out[element]).split()), tags, element) for pieces, tags, element in self._lines)
         return [line for line in found if line[0]]
 
+    def around(self, element: int) -> list[int]:
+        """The elements that hold ``element``, outermost first, and itself."""
+        path = [element]
+        while path[-1]:
+            path.append(self.parents[path[-1]])
+        return path[::-1]
+
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
     """Lines whose smoothed ratio reaches the standard deviation of all."""
@@ -179,7 +186,8 @@ def main_text(html: str) -> str:
     held = {element for (_, _, element), is_content in zip(lines, content) if is_content}
     if articles := {page.articles[element] for element in held} - {0}:
         return "\n\n".join(text for text, _, element in lines if page.articles[element] in articles)
-    return "\n\n".join(text for text, _, element in lines if element in held)
+    common = [level[0] for level in zip(*map(page.around, held)) if len(set(level)) == 1][-1]
+    return "\n\n".join(text for text, _, element in lines if common in page.around(element))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

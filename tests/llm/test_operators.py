@@ -136,6 +136,13 @@ def test_marked_wrappers_keep_their_article():
     assert pages.main_text(f"<div class='ad'>{text}</div><article><p>Short.</p></article>") == "Short."
 
 
+def test_short_paragraphs_in_containers_of_their_own_stay():
+    long = "A long sentence of the page that goes on and on, and then some more. " * 4
+    parts = ["Heading", long.strip(), "Short.", long.strip(), "Next", long.strip()]
+    html = "<body><div><a href='/'>Home</a></div><div>" + "".join(f"<div><p>{p}</p></div>" for p in parts) + "</div></body>"
+    assert pages.main_text(html) == "\n\n".join(parts)
+
+
 def test_vectors_find_links(spark):
     random_ = np.random.default_rng(5)
     base = random_.standard_normal((60, 16))
