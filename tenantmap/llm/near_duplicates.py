@@ -146,9 +146,12 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _rest(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """Every pair of a bucket that is not connected yet, once: in the first band that the two share."""
+    """Every pair of a bucket that is not connected yet, once: in the first band that the two share.
+
+    Both sides of the join work out the largest component, so equal sizes are told apart by id.
+    """
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     members = members.join(split, "bucket").join(bands, "doc")
     return (_side(members, "a", "main", "bands").join(_side(members.where("component <> main"), "b", "bands"), "bucket")
             .where("a_component <> b_component and (a_component = a_main or a < b)")

@@ -79,6 +79,16 @@ def test_near_duplicates_equal_brute_force(docs, texts):
         assert got[i]["component_id"] == min(linked) and got[i]["n_shingles"] == len(a)
 
 
+def test_pairs_of_equal_components_do_not_depend_on_row_order(spark):
+    rows = [(1, doc, [0], 10 * (doc // 3)) for doc in range(6)]  # two components of three documents in one bucket
+    bands = spark.createDataFrame([(doc, [1]) for doc in range(6)], "doc long, bands array<long>")
+    found = []
+    for order in (rows, rows[::-1]):
+        members = spark.createDataFrame(order, "bucket long, doc long, sketch array<long>, component long").coalesce(1)
+        found.append({(r["a"], r["b"]) for r in near_duplicates._rest(members, bands).collect()})
+    assert found[0] == found[1] and len(found[0]) == 9
+
+
 def test_packing_holds_every_piece_once(docs):
     rows = packing.pack_documents(docs, tokenizer_file(), capacity=256).collect()
     by = {}
