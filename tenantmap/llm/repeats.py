@@ -9,6 +9,9 @@ backward by one byte at a time, breadth first: a stable sort by that byte is the
 the longer suffixes, and their common prefixes follow from minima over the old ones. Where
 one reaches the threshold, a repeated string starts. Extension ends where no string of
 threshold length can hold the gram.
+
+A common phrase can give one gram more surroundings than a task can hold. Such groups are
+divided by longer shared strings first, which loses no repeated string.
 """
 
 from __future__ import annotations
@@ -166,6 +169,30 @@ def _matches(surroundings: DataFrame) -> DataFrame:
     return surroundings.repartition("gram").sortWithinPartitions("gram", "behind").mapInArrow(run, "around long, low long, high long")
 
 
+def _divided_matches(rows: DataFrame, most: int) -> list[DataFrame]:
+    """Matches within groups of any size, found in groups of at most ``most`` surroundings.
+
+    A string of threshold length around a shared string also holds at least half of the
+    bytes missing on one side. So the surroundings are grouped anew by those bytes before and
+    by those behind, until a group fits or shares a string of threshold length, which is a match.
+    """
+    rows, missing, found = rows.withColumns({"left": F.lit(0), "right": F.lit(GRAM)}), REACH, []
+    while missing:
+        step = (missing + 1) // 2
+        missing -= step
+        sides = []
+        for side, text in (("left", "before"), ("right", "behind")):
+            longer = rows.withColumn(side, F.col(side) + step).where(F.length(text) >= F.col(side))
+            sides.append(longer.withColumn("gram", F.xxhash64("gram", F.lit(side), F.substring(F.col(text), F.lit(1), F.col(side)))))
+        rows = stored(sides[0].unionByName(sides[1]), "divided-groups")
+        large = stored(rows.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > most).select("gram"), "large-groups")
+        found.append(_matches(join_notes(rows, large, "gram", "left_anti", "8").select("gram", "around", "before", "behind")))
+        if large.isEmpty():
+            return found
+        rows = join_notes(rows, large, "gram", "left_semi", "8")
+    return [*found, rows.select("around", (-F.col("left")).cast("long").alias("low"), F.col("right").cast("long").alias("high"))]
+
+
 def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """Union of half-open spans as maximal runs in order."""
     out: list[tuple[int, int]] = []
@@ -177,11 +204,12 @@ def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, most: int = _GROUP_ROWS) -> DataFrame:
     """``doc_id`` and ``spans`` (low, high: half-open byte runs) of all bytes in a string of 200 bytes that also starts elsewhere.
 
     Only documents with such bytes have a row. Matches never cross documents, and may lie in
-    one. Reads ``doc_id`` (unique and not null) and ``text`` only; a null text is empty.
+    one. Reads ``doc_id`` (unique and not null) and ``text`` only; a null text is empty. No task
+    compares more than ``most`` surroundings of one gram.
     """
     anchors = stored(_anchors(docs), "anchors")
     grams = (anchors.groupBy("gram").agg(F.count("*").alias("n"), (F.min("around") != F.max("around")).alias("varied"))
@@ -189,10 +217,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shared = stored(anchors.join(grams, "gram"), "shared-anchors")
     kinds = stored(shared.groupBy("around").agg(F.count("*").alias("n"), F.first("varied").alias("varied"),
                                                 F.min(F.struct("doc", "at", "gram")).alias("r")), "surroundings")
-    wanted = stored(kinds.where("varied").groupBy(F.col("r.doc").alias("doc_id")).agg(
-        F.collect_list(F.struct("r.gram", "around", "r.at")).alias("wanted")), "wanted")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
-    found = _matches(_surroundings(join_notes(texts, wanted, "doc_id", "inner", "16 + 24 * size(wanted)")))
+
+    def surroundings(some: DataFrame) -> DataFrame:
+        wanted = stored(some.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("gram", "around", "at")).alias("wanted")), "wanted")
+        return _surroundings(join_notes(texts, wanted, "doc_id", "inner", "16 + 24 * size(wanted)"))
+
+    varied = kinds.where("varied").select("around", "r.*")
+    large = stored(varied.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > most).select("gram"), "large-groups")
+    if large.isEmpty():
+        found = _matches(surroundings(varied))
+    else:
+        found = _matches(surroundings(join_notes(varied, large, "gram", "left_anti", "8")))
+        for more in _divided_matches(surroundings(join_notes(varied, large, "gram", "left_semi", "8")), most):
+            found = found.unionByName(more)
     whole = kinds.where("n > 1").select("around", F.lit(-REACH).cast("long").alias("low"), F.lit(LENGTH).cast("long").alias("high"))
     cover = whole.unionByName(found).groupBy("around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     spans = shared.join(cover, "around").groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct(

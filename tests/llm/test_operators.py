@@ -71,6 +71,22 @@ def test_repeated_bytes_equal_brute_force(docs, texts):
     assert repeats.remove_repeats(docs).columns == docs.columns
 
 
+def test_common_phrases_are_compared_in_small_groups(spark, monkeypatch):
+    phrase, groups = prose(20, 60).encode().decode("ascii", "ignore")[:190], []
+    texts = [ascii(prose(30 + i, 60))[:300] + ascii(prose(50 + i % 5, 9))[-i:] + phrase + ascii(prose(60 + i % 7, 9))[:3 * i] + ascii(prose(80 + i, 60)) for i in range(1, 25)]
+    seen, twice = set(), set()
+    for t in texts:
+        for i in range(len(t) - 199):
+            (twice if t[i:i + 200] in seen else seen).add(t[i:i + 200])
+    solve = repeats._matches
+    monkeypatch.setattr(repeats, "_matches", lambda rows: groups.append(rows.groupBy("gram").count().agg(F.max("count")).first()[0] or 0) or solve(rows))
+    got = {r["doc_id"]: r["spans"] for r in repeats.repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), most=3).collect()}
+    for doc, text in enumerate(texts):
+        gone = {j for i in range(len(text) - 199) if text[i:i + 200] in twice for j in range(i, i + 200)}
+        assert {j for s in got.get(doc, []) for j in range(s["low"], s["high"])} == gone
+    assert twice and len(groups) > 2 and max(groups) <= 3
+
+
 def test_near_duplicates_equal_brute_force(docs, texts):
     sets = [set(near_duplicates.shingle_sets([(t or "").encode()], 4)[0].tolist()) for t in texts]
     got = {r["doc_id"]: r for r in near_duplicates.near_duplicates(docs, 4).collect()}
