@@ -39,8 +39,8 @@ END = b"\n"
 GATES, STEPS = 12, 24
 RATE = 0.1
 WORDS_PER_BATCH = 20_000
-# The 60 mixing weights of a task are learnt from so many of its words, taken in hash order, a few at a time.
-FIT_WORDS, FIT_BATCH = 40_000, 1000
+# The mixing weights are updated after so many words.
+FIT_BATCH = 1000
 # Word use differs by group of documents (such as language); groups are hashed to so many classes.
 CLASSES = 8
 CLASS_STEP = 1 / 32
@@ -222,16 +222,14 @@ def count_table(vocabulary: DataFrame, tasks: int) -> np.ndarray:
 
 
 def _learn_mixer(vocabulary: DataFrame, table, tasks: int) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and map learnt online in every task, then averaged and added up."""
+    """Weights and map learnt online from all words of every task, then averaged and added up."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, learnt = Mixer(table.value), 0
+        mixer, learnt = Mixer(table.value), False
         for _, distinct, counts in _word_batches(batches):
-            for at in range(0, min(len(distinct), FIT_WORDS - learnt), FIT_BATCH):
+            for at in range(0, len(distinct), FIT_BATCH):
                 mixer.learn(distinct[at:at + FIT_BATCH], counts[at:at + FIT_BATCH])
-            learnt += len(distinct)
-            if learnt >= FIT_WORDS:
-                break
+                learnt = True
         if learnt:
             yield pa.RecordBatch.from_arrays([pa.array([mixer.weights.tobytes()]), pa.array([mixer.map.tobytes()])], ["weights", "map"])
 

@@ -186,6 +186,13 @@ def test_scores_learn_from_training_texts(spark):
     assert {r["n_tokens"] for r in got if r["doc_id"] == 60} == {1}
 
 
+def test_mixer_learns_from_every_word(spark):
+    words = spark.range(45_000).select(F.format_string("%05d", "id").cast("binary").alias("word"), F.lit(2).cast("long").alias("n"))
+    table = spark.sparkContext.broadcast(np.zeros((2, scoring.SLOTS), np.float32))
+    _, seen = scoring._learn_mixer(words, table, 1)
+    assert seen.sum() - scoring.Mixer(table.value).map.sum() == 45_000 * 2 * 6 * 8  # words, occurrences, bytes with the space, bits
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for result in (bpe.encode_documents(none, tokenizer_file()), quality.quality_report(none), repeats.removal_report(none),
