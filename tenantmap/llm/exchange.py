@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantmap.session import new_work_dir
 
 BROADCAST_BYTES = 48 << 20
+HEAVY_KEYS = 10_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -25,3 +26,16 @@ def join_notes(docs: DataFrame, notes: DataFrame, key: str, how: str, row_bytes:
     """
     size = notes.agg(F.sum(F.expr(row_bytes))).first()[0] or 0
     return docs.join(F.broadcast(notes) if size <= BROADCAST_BYTES else notes, key, how)
+
+
+def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of stored ``rows`` with a stored ``table`` that has one row per key and, in ``n``, how many rows hold it.
+
+    Keys that hold more than one in ``HEAVY_KEYS`` of these rows are broadcast. There are always
+    fewer than ``HEAVY_KEYS`` of them, so this is small at any size, and no task of the shuffle
+    that joins the others gets a large share of the rows. ``n`` is left out of the result.
+    """
+    total = table.agg(F.sum("n")).first()[0] or 0
+    heavy = F.broadcast(table.where(F.col("n") > total / HEAVY_KEYS))
+    others = rows.join(heavy.select(*keys), keys, "left_anti").join(table.where(F.col("n") <= total / HEAVY_KEYS), keys)
+    return rows.join(heavy, keys).unionByName(others).drop("n")
