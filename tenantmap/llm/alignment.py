@@ -1,7 +1,6 @@
 """Alignment of two tokenizers over the same texts.
 
-The first is a byte-level BPE vocabulary of the tokenizers library, the second a
-sentencepiece model, which puts a space before every text; the first gets that space too.
+The first is a byte-level BPE vocabulary, the second a sentencepiece model, which puts a space before every text; the first gets that space too.
 Both token lists then spell the same bytes. Each list becomes a dictionary from the byte
 offset where a token ends to its index. The offsets that both dictionaries hold, in order,
 cut both lists into groups that cover the same bytes. No token is empty, so in each group
@@ -11,9 +10,10 @@ the last tokens, and only those, end together: they are linked.
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -21,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tiktoken import Encoding
 
 from tenantmap.llm import words
 from tenantmap.llm.exchange import join_counted, stored
 
-SLICE_BYTES = 1 << 20  # encodings take far more memory than their texts
+# The split rule of byte-level vocabularies.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SLICE_BYTES = 1 << 20  # ids take far more memory than their texts
 _PAIR = 32  # bits of the second id in the number of a pair
 
 
@@ -34,42 +36,47 @@ class TokenizerPair:
     """Both tokenizers with the bytes that each of their tokens stands for."""
 
     def __init__(self, definition: str, model: bytes):
-        self._first = Tokenizer.from_str(definition)
-        self._first.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._first.no_truncation()
-        self._first.no_padding()
-        self._second = SentencePieceProcessor(model_proto=model)
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
-        vocabulary = self._first.get_vocab(with_added_tokens=True)
-        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.first_bytes[i] = bytes(byte_of[c] for c in token) if byte_of.keys() >= set(token) else token.encode()
-        second = self._second
+        # Tokens are numbered in the order of their merges. The library that takes such ranks is four times as fast.
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in json.loads(definition)["model"]["vocab"].items() if byte_of.keys() >= set(token)}
+        self._first = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._second = second = SentencePieceProcessor(model_proto=model)
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
         self.second_bytes = [bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i)
                              else second.id_to_piece(i).replace("▁", " ").encode() for i in range(second.get_piece_size())]
+        self._sizes = [np.array(list(map(len, tokens)), np.int64) for tokens in (self.first_bytes, self.second_bytes)]
+        numbers = list(map(str, range(max(map(len, self._sizes)))))
+        self._numbers = {mark: np.array([n + mark for n in numbers], object) for mark in ",|;"}
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of both tokenizers for each text; none where there is no text or one of them changes its bytes."""
-        some = [t for t in texts if t]
-        found = zip(some, self._first.encode_batch_fast([" " + t for t in some], add_special_tokens=False),
-                    self._second.encode(some, num_threads=1) if some else [])
-        for text in texts:
-            if not text:
-                yield [], []
-                continue
-            _, encoding, second = next(found)
-            first, want = encoding.ids, b" " + text.encode()
-            same = (b"".join(map(self.first_bytes.__getitem__, first)) == want
-                    and b"".join(map(self.second_bytes.__getitem__, second)) == want)
-            yield (first, second) if same else ([], [])
-
-    def cuts(self, first: list[int], second: list[int]) -> tuple[list[int], list[int]]:
+        for text, second in zip(texts, self._second.encode([t or "" for t in texts], num_threads=1)):
+            ids = [], []
+            if text:
+                spaced = " " + text
+                first, want = self._first.encode_ordinary(spaced), spaced.encode()
+                if b"".join(map(self.first_bytes.__getitem__, first)) == want == b"".join(map(self.second_bytes.__getitem__, second)):
+                    ids = first, second
+            yield np.array(ids[0], np.int64), np.array(ids[1], np.int64)
+
+    def cuts(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many tokens of either list come before the end of each group."""
-        ends = dict(zip(accumulate(len(self.first_bytes[i]) for i in first), range(1, len(first) + 1)))
-        others = dict(zip(accumulate(len(self.second_bytes[i]) for i in second), range(1, len(second) + 1)))
+        ends, others = (dict(zip(np.cumsum(size[ids]).tolist(), count(1))) for size, ids in zip(self._sizes, (first, second)))
         common = sorted(ends.keys() & others.keys())
-        return [ends[e] for e in common], [others[e] for e in common]
+        return tuple(np.fromiter(map(side.__getitem__, common), np.int64, len(common)) for side in (ends, others))
+
+    def spell(self, first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> str:
+        """All groups as decimal ids: ``a1,a2|b1;a3|b2,b3``."""
+        out = np.empty(len(first) + len(second), object)
+        for ids, own, other, mark in ((first, cuts[0], np.append(0, cuts[1]), "|"), (second, cuts[1], cuts[0], ";")):
+            # Each token comes after those of the other list that stand in earlier groups or, for the second list, in its own.
+            place = np.arange(len(ids)) + np.repeat(other[:len(own)], np.diff(own, prepend=0))
+            out[place] = self._numbers[","][ids]
+            out[place[own - 1]] = self._numbers[mark][ids[own - 1]]
+        return "".join(out.tolist())[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -106,13 +113,6 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     return _texts(docs).mapInArrow(run, "doc_id long, first array<int>, second array<int>, first_cuts array<int>, second_cuts array<int>")
 
 
-def _spell(first: list[int], second: list[int], cuts: tuple[list[int], list[int]]) -> str:
-    """All groups as decimal ids: ``a1,a2|b1;a3|b2,b3``."""
-    one, two = list(map(str, first)), list(map(str, second))
-    return ";".join(f"{','.join(one[a:c])}|{','.join(two[b:d])}"
-                    for a, b, c, d in zip([0, *cuts[0]], [0, *cuts[1]], cuts[0], cuts[1]))
-
-
 def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """Per row of ``docs`` the size of its alignment, a digest of its groups and how common its links are.
 
@@ -129,9 +129,8 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) ->
             rows = []
             for first, second in pair.encode(part.column("text").to_pylist()):
                 cuts = pair.cuts(first, second)
-                ends = [np.array(ids, np.int64)[np.array(cut, np.int64) - 1] for ids, cut in zip((first, second), cuts)]
-                pairs, times = np.unique((ends[0] << _PAIR) | ends[1], return_counts=True)
-                digest = hashlib.sha256(_spell(first, second, cuts).encode()).hexdigest() if first else ""
+                pairs, times = np.unique((first[cuts[0] - 1] << _PAIR) | second[cuts[1] - 1], return_counts=True)
+                digest = hashlib.sha256(pair.spell(first, second, cuts).encode()).hexdigest() if len(first) else ""
                 rows.append((len(first), len(second), len(cuts[0]), digest, pairs, times))
             kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows), kinds)], names)
