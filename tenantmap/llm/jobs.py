@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenantmap.llm import bpe, near_duplicates as near, packing, pages, quality, repeats, scoring, shards, vectors
+from tenantmap.llm import alignment, bpe, near_duplicates as near, packing, pages, passages, quality, repeats, scoring, shards, vectors
 from tenantmap.tables import table_path
 
 
@@ -53,3 +53,14 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The byte-level and the piece vocabulary of the folder that ``TOKENIZER_DIR`` names, aligned over all documents."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.alignment_report(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def cut_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passages.removal_report(_table(spark, tables_dir, "documents"))
