@@ -1,22 +1,26 @@
 """Alignment of two tokenizers over the same texts.
 
-The first is a byte-level BPE vocabulary, the second a sentencepiece model, which puts a space before every text; the first gets that space too.
-Both token lists then spell the same bytes. Each list becomes a dictionary from the byte
-offset where a token ends to its index. The offsets that both dictionaries hold, in order,
-cut both lists into groups that cover the same bytes. No token is empty, so in each group
-the last tokens, and only those, end together: they are linked.
+The first is a byte-level BPE vocabulary, the second a sentencepiece model, which puts a space
+before every text; the first gets that space too. Both token lists then spell the same bytes.
+Each list becomes a dictionary from the byte offset where a token ends to its index. The
+offsets that both dictionaries hold, in order, cut both lists into groups that cover the same
+bytes. No token is empty, so in each group the last tokens, and only those, end together:
+they are linked.
+
+Neither tokenizer joins a word with the one before it, so each distinct word is aligned once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count
+from itertools import accumulate, chain, count
 from pathlib import Path
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,51 +36,91 @@ SLICE_BYTES = 1 << 20  # ids take far more memory than their texts
 _PAIR = 32  # bits of the second id in the number of a pair
 
 
+class Aligned(NamedTuple):
+    """The ids of both tokenizers for a text, and where each group ends: in bytes, and in ids of either list."""
+
+    first: list[int]
+    second: list[int]
+    ends: list[int]
+    first_cuts: list[int]
+    second_cuts: list[int]
+
+
+NOTHING = Aligned([], [], [], [], [])
+
+
+class Word(NamedTuple):
+    """How many ids of either tokenizer a word has, its groups as decimal ids (``a1,a2|b1;a3|b2,b3``) and its linked pairs."""
+
+    n_first: int
+    n_second: int
+    groups: str
+    links: list[int]
+
+
 class TokenizerPair:
     """Both tokenizers with the bytes that each of their tokens stands for."""
 
-    def __init__(self, definition: str, model: bytes):
+    def __init__(self, definition: str, model: bytes, remember: int = 400_000):
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*plain}))}
         # Tokens are numbered in the order of their merges. The library that takes such ranks is four times as fast.
         ranks = {bytes(byte_of[c] for c in token): i for token, i in json.loads(definition)["model"]["vocab"].items() if byte_of.keys() >= set(token)}
         self._first = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self._second = second = SentencePieceProcessor(model_proto=model)
-        self.first_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, i in ranks.items():
-            self.first_bytes[i] = token
-        self.second_bytes = [bytes([int(second.id_to_piece(i)[3:5], 16)]) if second.is_byte(i)
-                             else second.id_to_piece(i).replace("▁", " ").encode() for i in range(second.get_piece_size())]
-        self._sizes = [np.array(list(map(len, tokens)), np.int64) for tokens in (self.first_bytes, self.second_bytes)]
-        numbers = list(map(str, range(max(map(len, self._sizes)))))
-        self._numbers = {mark: np.array([n + mark for n in numbers], object) for mark in ",|;"}
-
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The ids of both tokenizers for each text; none where there is no text or one of them changes its bytes."""
-        for text, second in zip(texts, self._second.encode([t or "" for t in texts], num_threads=1)):
-            ids = [], []
-            if text:
-                spaced = " " + text
-                first, want = self._first.encode_ordinary(spaced), spaced.encode()
-                if b"".join(map(self.first_bytes.__getitem__, first)) == want == b"".join(map(self.second_bytes.__getitem__, second)):
-                    ids = first, second
-            yield np.array(ids[0], np.int64), np.array(ids[1], np.int64)
-
-    def cuts(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many tokens of either list come before the end of each group."""
-        ends, others = (dict(zip(np.cumsum(size[ids]).tolist(), count(1))) for size, ids in zip(self._sizes, (first, second)))
+        self.first_bytes = {i: token for token, i in ranks.items()}
+        pieces = [second.id_to_piece(i) for i in range(second.get_piece_size())]
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        # Both tokenizers start anew at a space between words, if no piece holds a space after something else.
+        self._apart = not any("▁" in p.lstrip("▁") for p in pieces)
+        self._known: dict[str, Word | None] = {}
+        self._remember = remember
+
+    def align(self, text: str) -> Aligned | None:
+        """Align a text that starts with a space; None if one of the tokenizers changes its bytes."""
+        first, second, want = self._first.encode_ordinary(text), self._second.encode(text[1:]), text.encode()
+        sides = [list(map(tokens.__getitem__, ids)) for tokens, ids in ((self.first_bytes, first), (self.second_bytes, second))]
+        if any(b"".join(side) != want for side in sides):
+            return None
+        ends, others = (dict(zip(accumulate(map(len, side)), count(1))) for side in sides)
         common = sorted(ends.keys() & others.keys())
-        return tuple(np.fromiter(map(side.__getitem__, common), np.int64, len(common)) for side in (ends, others))
-
-    def spell(self, first: np.ndarray, second: np.ndarray, cuts: tuple[np.ndarray, np.ndarray]) -> str:
-        """All groups as decimal ids: ``a1,a2|b1;a3|b2,b3``."""
-        out = np.empty(len(first) + len(second), object)
-        for ids, own, other, mark in ((first, cuts[0], np.append(0, cuts[1]), "|"), (second, cuts[1], cuts[0], ";")):
-            # Each token comes after those of the other list that stand in earlier groups or, for the second list, in its own.
-            place = np.arange(len(ids)) + np.repeat(other[:len(own)], np.diff(own, prepend=0))
-            out[place] = self._numbers[","][ids]
-            out[place[own - 1]] = self._numbers[mark][ids[own - 1]]
-        return "".join(out.tolist())[:-1]
+        return Aligned(first, second, common, [ends[e] for e in common], [others[e] for e in common])
+
+    def _align_words(self, words: list[str]) -> list[Word] | None:
+        """Align words that follow each other with a space before each; None if a tokenizer changes their bytes."""
+        found = self.align(" " + " ".join(words))
+        if not found:
+            return None
+        first, second, ends, cuts, others = found
+        out, k, a, b = [], 0, 0, 0
+        for end in accumulate(len(w.encode()) + 1 for w in words):
+            groups, links, start = [], [], (a, b)
+            while not links or ends[k - 1] < end:
+                c, d = cuts[k], others[k]
+                groups.append(f"{','.join(map(str, first[a:c]))}|{','.join(map(str, second[b:d]))}")
+                links.append(first[c - 1] << _PAIR | second[d - 1])
+                a, b, k = c, d, k + 1
+            out.append(Word(a - start[0], b - start[1], ";".join(groups), links))
+        return out
+
+    def words(self, texts: list[str | None]) -> Iterator[list[Word]]:
+        """Each text as its aligned words in order; none where there is no text or a tokenizer changes its bytes.
+
+        Words are cut at single spaces. A text with other white space beside a space is one word.
+        """
+        split = [t.split(" ") if t else [] for t in texts]
+        if len(self._known) > self._remember:
+            self._known = {}
+        known = self._known
+        new = list(set(chain.from_iterable(split)) - known.keys())
+        alone = [w for w in new if not self._apart or not w or w[0].isspace() or w[-1].isspace()]
+        known.update(dict.fromkeys(alone))
+        plain = list(set(new).difference(alone))
+        if plain:
+            known.update(zip(plain, self._align_words(plain) or [None] * len(plain)))
+        for text, words in zip(texts, split):
+            found = list(map(known.__getitem__, words))
+            yield found if None not in found else self._align_words([text]) or []
 
 
 @lru_cache(maxsize=1)
@@ -107,7 +151,8 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str) -> D
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = _tokenizers(*files.value)
         for part in words.slices(batches, "text", SLICE_BYTES):
-            rows = [(a, b, *pair.cuts(a, b)) for a, b in pair.encode(part.column("text").to_pylist())]
+            found = [t and pair.align(" " + t) or NOTHING for t in part.column("text").to_pylist()]
+            rows = [(a.first, a.second, a.first_cuts, a.second_cuts) for a in found]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows))], names)
 
     return _texts(docs).mapInArrow(run, "doc_id long, first array<int>, second array<int>, first_cuts array<int>, second_cuts array<int>")
@@ -127,11 +172,11 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) ->
         pair = _tokenizers(*files.value)
         for part in words.slices(batches, "text", SLICE_BYTES):
             rows = []
-            for first, second in pair.encode(part.column("text").to_pylist()):
-                cuts = pair.cuts(first, second)
-                pairs, times = np.unique((first[cuts[0] - 1] << _PAIR) | second[cuts[1] - 1], return_counts=True)
-                digest = hashlib.sha256(pair.spell(first, second, cuts).encode()).hexdigest() if len(first) else ""
-                rows.append((len(first), len(second), len(cuts[0]), digest, pairs, times))
+            for found in pair.words(part.column("text").to_pylist()):
+                links = Counter(chain.from_iterable(w.links for w in found))
+                digest = hashlib.sha256(";".join(w.groups for w in found).encode()).hexdigest() if found else ""
+                rows.append((sum(w.n_first for w in found), sum(w.n_second for w in found), sum(len(w.links) for w in found),
+                             digest, list(links), list(links.values())))
             kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows), kinds)], names)
 

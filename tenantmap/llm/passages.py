@@ -9,8 +9,8 @@ have different surroundings, the first seed of each kind is extended by every sp
 missing words, and is a repeat as far as an earlier seed extends to the same words.
 Overlapping repeats make up the maximal ones, which are cut.
 
-No pairs of seeds are built: each seed is compared with the first of its equals, so common
-phrases and groups of copies cost no more than other text.
+No pairs of seeds are built: sorting brings each next to its equals. A gram with more seeds
+than a task should hold is divided by what they extend to.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from tenantmap.llm.exchange import join_counted, join_notes, stored
 LENGTH = 20
 GRAM = 8
 REACH = LENGTH - GRAM  # words on either side of a gram that a run of threshold length can cover
+GROUP_ROWS = 20_000
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -84,54 +85,108 @@ def _seeds(docs: DataFrame) -> DataFrame:
 
 
 def _extensions(texts: DataFrame) -> DataFrame:
-    """Every run of threshold length around the ``wanted`` seeds: gram, hash of the run, document and start."""
-    names = ["gram", "run", "doc", "start"]
+    """The ``wanted`` seeds with all runs of threshold length around them.
+
+    Run ``k`` of a seed starts ``k`` words before it. Its hash is 0 if it doesn't fit the document.
+    """
+    names = ["gram", "kinds", "doc", "at", "runs"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in words.slices(batches, "text"):
             hashes, first, counts = _spaced_words(words.texts(part, "text"))
             wanted = part.column("wanted")
             doc = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy(zero_copy_only=False))
-            at = wanted.flatten().to_numpy()
-            grams, runs = (words.window_hashes(hashes, width) for width in (GRAM, LENGTH))
+            seeds = wanted.flatten()
+            at, kinds = seeds.field("at").to_numpy(), seeds.field("kinds")
             start = at[:, None] - np.arange(REACH + 1)
             fits = (start >= 0) & (start + LENGTH <= counts[doc][:, None])
-            start, doc, at = start[fits], np.repeat(doc, fits.sum(axis=1)), np.repeat(at, fits.sum(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(grams[first[doc] + at].view(np.int64)), pa.array(runs[first[doc] + start].view(np.int64)),
-                                              part.column("doc_id").take(pa.array(doc)), pa.array(start)], names)
+            runs = np.where(fits, words.window_hashes(hashes, LENGTH)[first[doc][:, None] + np.where(fits, start, 0)], np.uint64(0))
+            lists = pa.ListArray.from_arrays(np.arange(0, runs.size + 1, REACH + 1, dtype=np.int32), runs.ravel().view(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(words.window_hashes(hashes, GRAM)[first[doc] + at].view(np.int64)), kinds,
+                                              part.column("doc_id").take(pa.array(doc)), pa.array(at), lists], names)
+
+    return texts.select("doc_id", "text", "wanted").mapInArrow(run, "gram long, kinds long, doc long, at long, runs array<long>")
+
+
+def later_runs(gram: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Which runs an earlier row of the same gram has at the same place. Rows are sorted by gram, then from first to last."""
+    later = np.zeros(runs.shape, bool)
+    for k in range(runs.shape[1]):
+        order = np.lexsort((runs[:, k], gram))  # keeps the order of equal ones
+        same = (runs[order[1:], k] == runs[order[:-1], k]) & (gram[order[1:]] == gram[order[:-1]])
+        later[order[1:], k] = same & (runs[order[1:], k] != 0)
+    return later
+
 
-    return texts.select("doc_id", "text", "wanted").mapInArrow(run, "gram long, run long, doc long, start long")
+def _later_in_groups(seeds: DataFrame) -> DataFrame:
+    """``doc``, ``low`` and ``high``: what repeated runs cover around each seed, with all seeds of a gram in one task."""
+    names = ["doc", "low", "high"]
+
+    def solve(rows: pa.Table) -> pa.RecordBatch:
+        doc, at, gram = (rows.column(c).to_numpy() for c in ("doc", "at", "gram"))
+        later = later_runs(gram, rows.column("runs").combine_chunks().flatten().to_numpy().reshape(len(at), REACH + 1))
+        some = later.any(axis=1)
+        farthest, nearest = REACH - later[some, ::-1].argmax(axis=1), later[some].argmax(axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(doc[some]), pa.array(at[some] - farthest), pa.array(at[some] - nearest + LENGTH)], names)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            gram = batch.column("gram").to_numpy()
+            last = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on in the next batch
+            if last:
+                yield solve(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held, batch = [], batch.slice(last)
+            elif held and held[-1].column("gram")[-1].as_py() != gram[0]:
+                yield solve(pa.Table.from_batches(held))
+                held = []
+            held.append(batch)
+        if held:
+            yield solve(pa.Table.from_batches(held))
+
+    return seeds.repartition("gram").sortWithinPartitions("gram", "doc", "at").mapInArrow(run, "doc long, low long, high long")
+
+
+def _later_by_run(seeds: DataFrame) -> DataFrame:
+    """The same for grams with too many seeds for one task: their runs are spread one by one."""
+    runs = stored(seeds.select("gram", "doc", "at", F.posexplode("runs").alias("k", "run")).where("run <> 0")
+                  .select("gram", "run", "doc", (F.col("at") - F.col("k")).alias("start")), "spread-runs")
+    place = F.struct("doc", "start")
+    firsts = stored(runs.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"), "repeated-runs")
+    return join_counted(runs, firsts, ["gram", "run"]).where(place > F.col("first")).select(
+        "doc", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].cast("string").alias("text"))
 
 
-def earlier_repeats(docs: DataFrame) -> DataFrame:
+def earlier_repeats(docs: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
     """``doc_id`` and ``spans`` (low, high: half-open runs of words, which may overlap) of all runs of twenty words that start earlier too.
 
     Earlier is in a document of smaller doc_id, or before in the same one. Words are runs of
     characters other than ASCII white space. Only documents with such runs have a row. A null
     text has no words. Rows without a doc_id are left out; rows that share one must be copies
-    of each other and count once.
+    of each other and count once. No task compares more than ``most`` seeds of one gram.
     """
     texts = _texts(docs).where("doc_id is not null")
     seeds = stored(_seeds(texts), "seeds")
+    often = stored(seeds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "common-grams")
+    seeds = stored(join_counted(seeds, often, ["gram"]), "common-seeds")
     kinds = stored(seeds.groupBy("gram", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first")), "seed-kinds")
-    place = F.struct("doc", "at")
-    copies = join_counted(seeds, stored(kinds.where("n > 1"), "repeated-seeds"), ["gram", "around"]).where(place > F.col("first"))
+    copies = join_counted(seeds, stored(kinds.where("n > 1"), "repeated-seeds"), ["gram", "around"]).where(F.struct("doc", "at") > F.col("first"))
     # A seed's surroundings may end with the document; the cut is made where there are words.
     found = copies.select("doc", F.greatest(F.col("at") - REACH, F.lit(0)).alias("low"), (F.col("at") + LENGTH).alias("high"))
 
-    varied = stored(kinds.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "varied-seeds")
+    varied = stored(kinds.groupBy("gram").agg(F.count("*").alias("n"), F.count("*").alias("kinds")).where("n > 1"), "varied-grams")
     wanted = stored(join_counted(kinds.drop("n"), varied, ["gram"]).groupBy(F.col("first.doc").alias("doc_id"))
-                    .agg(F.collect_list("first.at").alias("wanted")), "wanted-seeds")
-    runs = stored(_extensions(join_notes(texts, wanted, "doc_id", "inner", "16 + 8 * size(wanted)")), "extensions")
-    place = F.struct("doc", "start")
-    firsts = stored(runs.groupBy("gram", "run").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"), "repeated-extensions")
-    later = join_counted(runs, firsts, ["gram", "run"]).where(place > F.col("first"))
-    found = found.unionByName(later.select("doc", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high")))
-    return stored(found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(F.struct("low", "high")).alias("spans")), "repeats")
+                    .agg(F.collect_list(F.struct("first.at", "kinds")).alias("wanted")), "wanted-seeds")
+    extended = stored(_extensions(join_notes(texts, wanted, "doc_id", "inner", "16 + 16 * size(wanted)")), "extended-seeds")
+    found = (found.unionByName(_later_in_groups(extended.where(F.col("kinds") <= most)))
+             .unionByName(_later_by_run(extended.where(F.col("kinds") > most))))
+    return stored(found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set(F.struct("low", "high")).alias("spans")), "repeats")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
