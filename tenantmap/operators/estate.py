@@ -16,6 +16,7 @@ from tenantmap.functions import canonical_json, id_set
 from tenantmap.tables import Catalog
 
 ROLES = ("Admin", "Member", "Contributor", "Viewer")
+SKETCH_BITS = 16  # a standard error of 0.4 %
 
 
 def normalized_identity(col: Column | str) -> Column:
@@ -289,3 +290,24 @@ def workspace_dependencies(reports: DataFrame, datasets: DataFrame, upstream: Da
     return (items.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_items"))
             .join(targets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_targets")), keys)
             .select(*keys, "n_items", "n_targets"))
+
+
+def source_exposure(users: DataFrame, reports: DataFrame, upstream: DataFrame, datasources: DataFrame) -> DataFrame:
+    """``connection`` and ``approx_people``: about how many people can see its data through reports.
+
+    People are the e-mail identities of a workspace's members, whatever their letter case and
+    role. They see what the workspace's reports read. Each workspace's people are counted
+    into one sketch, and the sketches of all workspaces that show a connection are merged, so
+    people are never paired with connections. The error stays within 5 % (more than ten
+    standard deviations); small numbers are exact.
+    """
+    person = normalized_identity("identifier")
+    people = (users.where(F.col("identifier").contains("@")).groupBy("workspace_id")
+              .agg(F.hll_sketch_agg(person, F.lit(SKETCH_BITS)).alias("people")))
+    shown = (lineage_upstream_sources(reports, upstream, datasources).select("report_id", "connection").distinct()
+             .join(reports.select(F.col("id").alias("report_id"), "workspace_id").distinct(), "report_id")
+             .select("connection", "workspace_id").distinct())
+    counted = (shown.join(people, "workspace_id").groupBy("connection")
+               .agg(F.hll_sketch_estimate(F.hll_union_agg("people")).alias("n")))
+    return (connections(datasources).select("connection").distinct().join(counted, "connection", "left")
+            .select("connection", F.coalesce("n", F.lit(0)).cast("double").alias("approx_people")))

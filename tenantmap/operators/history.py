@@ -148,32 +148,6 @@ def diff_changed(old: DataFrame, new: DataFrame) -> DataFrame:
     return _classified(g, []).select("key", "field", "old_value", "new_value")
 
 
-def export_column_changes(snapshots: DataFrame) -> DataFrame:
-    """Columns that appear in or disappear from consecutive exports.
-
-    A column is part of an export when at least one of its rows has a value there (the
-    stored table has one fixed schema, while exports written by older builds lacked
-    some columns). One row per ``(old_ts, new_ts, column_name)`` with change 'added' or
-    'removed'.
-    """
-    cleaned = clean_rows(snapshots)
-    present = cleaned.groupBy("snapshot_ts").agg(
-        *[(F.count(F.col(c)) > 0).alias(c) for c in ROW_FIELDS])
-    times = export_times(snapshots)
-    pairs = (times.where(F.col("prev_ts").isNotNull())
-             .select(F.col("prev_ts").alias("old_ts"), F.col("snapshot_ts").alias("new_ts")))
-    old = present.select(F.col("snapshot_ts").alias("old_ts"), *[F.col(c).alias(f"o_{c}") for c in ROW_FIELDS])
-    new = present.select(F.col("snapshot_ts").alias("new_ts"), *[F.col(c).alias(f"n_{c}") for c in ROW_FIELDS])
-    joined = pairs.join(old, "old_ts").join(new, "new_ts")
-    entries = F.array(*[
-        F.when(F.col(f"o_{c}") != F.col(f"n_{c}"),
-               F.struct(F.lit(c).alias("column_name"),
-                        F.when(F.col(f"n_{c}"), F.lit("added")).otherwise(F.lit("removed")).alias("change")))
-        for c in ROW_FIELDS])
-    return (joined.select("old_ts", "new_ts", F.explode(F.array_compact(entries)).alias("e"))
-            .select("old_ts", "new_ts", "e.column_name", "e.change"))
-
-
 def _paired_rows(snapshots: DataFrame) -> DataFrame:
     """Every cleaned row twice: as the new side of the pair ending at its export and as
     the old side of the pair starting there. Columns ``old_ts, new_ts, id, side, r``."""

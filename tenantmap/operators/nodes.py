@@ -177,6 +177,7 @@ def dashboard_nodes(dashboards: DataFrame, tiles: DataFrame, active: DataFrame,
 
 def _as_nodes(df: DataFrame, node_type: str | None = None) -> DataFrame:
     cols = {
+        "workspace_id": F.col("workspace_id" if "workspace_id" in df.columns else "id"),
         "id": F.col("id"),
         "name": F.col("name"),
         "type": F.lit(node_type) if node_type else F.col("type"),
@@ -186,11 +187,8 @@ def _as_nodes(df: DataFrame, node_type: str | None = None) -> DataFrame:
     return df.select(*[c.alias(n) for n, c in cols.items()])
 
 
-def build_nodes(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
-    """The lineage node table ``id, name, type, parent, relatives`` of the selected,
-    active workspaces: one row per distinct node."""
-    selected = select_workspaces(cat.workspaces, names)
-    active = active_workspaces(selected, cat.users)
+def _node_rows(cat: Catalog, active: DataFrame) -> DataFrame:
+    """The nodes of each active workspace with its ``workspace_id``; some rows repeat."""
     parts = [
         _as_nodes(workspace_nodes(active, cat.users), "workspaces"),
         _as_nodes(user_nodes(cat.users, active, dedupe=False), "users"),
@@ -203,7 +201,21 @@ def build_nodes(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
     nodes = parts[0]
     for part in parts[1:]:
         nodes = nodes.unionByName(part)
-    return nodes.distinct()
+    return nodes
+
+
+def build_nodes(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
+    """The lineage node table ``id, name, type, parent, relatives`` of the selected,
+    active workspaces: one row per distinct node."""
+    active = active_workspaces(select_workspaces(cat.workspaces, names), cat.users)
+    return _node_rows(cat, active).select(*NODE_COLUMNS).distinct()
+
+
+def nodes_by_workspace(cat: Catalog, names: Iterable[str] | None = None) -> DataFrame:
+    """``workspace_id`` and the nodes that :func:`build_nodes` gives if only this workspace is kept,
+    for every selected, active workspace. A node found in several has a row for each."""
+    active = active_workspaces(select_workspaces(cat.workspaces, names), cat.users)
+    return _node_rows(cat, active).distinct()
 
 
 def styled_nodes(nodes: DataFrame, styles: DataFrame) -> DataFrame:
@@ -214,4 +226,4 @@ def styled_nodes(nodes: DataFrame, styles: DataFrame) -> DataFrame:
     """
     one = styles.groupBy("type").agg(F.min(F.struct("fill", "image")).alias("s")).select("type", "s.fill", "s.image")
     return (nodes.join(one, "type", "left")
-            .select(*NODE_COLUMNS, "fill", "image"))
+            .select(*nodes.columns, "fill", "image"))

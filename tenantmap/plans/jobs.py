@@ -9,15 +9,16 @@ stored; the library functions they call take explicit output paths for productio
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantmap.operators import estate, graph, history, nodes
 from tenantmap.plans import catalog as catalog_plans
-from tenantmap.plans import publish
+from tenantmap.plans import crawl, nightly, publish
 from tenantmap.session import materialize, new_work_dir
-from tenantmap.sources import export, fetch, responses
+from tenantmap.sources import export, fetch, imports, responses
 from tenantmap.tables import Catalog, read_table
 
 # Default pair of exports compared by the two-export reports: the exports of these days.
@@ -35,14 +36,15 @@ def _active(cat: Catalog) -> DataFrame:
     return nodes.active_workspaces(cat.workspaces, cat.users)
 
 
-def _nodes(spark: SparkSession, root: str) -> DataFrame:
-    return nodes.build_nodes(_cat(spark, root))
+def _nodes(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
+    return nodes.build_nodes(_cat(spark, root), names)
 
 
 # Node table and its parts.
 
-def build_nodes(spark: SparkSession, root: str) -> DataFrame:
-    return _nodes(spark, root)
+def build_nodes(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
+    """The node table of the workspaces called ``names`` (default: all)."""
+    return _nodes(spark, root, names)
 
 
 def active_workspaces(spark: SparkSession, root: str) -> DataFrame:
@@ -118,9 +120,18 @@ def diagram_lines(spark: SparkSession, root: str) -> DataFrame:
     return lines
 
 
-def publish_diagram(spark: SparkSession, root: str, ts: dt.datetime = DEFAULT_PUBLISH_TS) -> DataFrame:
+def publish_diagram(spark: SparkSession, root: str, ts: dt.datetime = DEFAULT_PUBLISH_TS,
+                    names: Iterable[str] | None = None) -> DataFrame:
     return publish.publish_diagram(spark, _cat(spark, root), read_table(spark, root, "node_styles"),
-                                   new_work_dir(spark, "publish"), ts)
+                                   new_work_dir(spark, "publish"), ts, names)
+
+
+def workspace_diagrams(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> DataFrame:
+    """The node lines of one diagram per workspace, each also written as one file."""
+    styled = nodes.styled_nodes(nodes.nodes_by_workspace(_cat(spark, root), names), read_table(spark, root, "node_styles"))
+    lines = materialize(export.workspace_diagrams(export.flat_nodes(styled)))
+    export.write_workspace_diagrams(lines, new_work_dir(spark, "workspace-diagrams"))
+    return lines
 
 
 # Graph.
@@ -162,6 +173,11 @@ def datasource_impact(spark: SparkSession, root: str) -> DataFrame:
     return estate.datasource_impact(cat.datasources, cat.upstream, cat.reports, cat.tiles)
 
 
+def source_exposure(spark: SparkSession, root: str) -> DataFrame:
+    cat = _cat(spark, root)
+    return estate.source_exposure(cat.users, cat.reports, cat.upstream, cat.datasources)
+
+
 def unused_datasets(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     return estate.unused_datasets(cat.datasets, cat.reports, cat.tiles)
@@ -269,7 +285,13 @@ def diff_changed(spark: SparkSession, root: str, old_day: str = DEFAULT_OLD_DAY,
 
 
 def diff_columns(spark: SparkSession, root: str) -> DataFrame:
-    return history.export_column_changes(_snapshots(spark, root))
+    """Columns that the CSV exports gain or lose."""
+    return imports.column_changes(read_table(spark, root, "export_files"))
+
+
+def import_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV exports as stored rows of a new snapshot store."""
+    return imports.import_exports(spark, read_table(spark, root, "export_files"), new_work_dir(spark, "snapshot-store"))
 
 
 def diff_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -404,3 +426,16 @@ def refresh_catalog(spark: SparkSession, root: str) -> DataFrame:
                                          new_work_dir(spark, "refresh"))
 
 
+def finish_crawl(spark: SparkSession, root: str) -> DataFrame:
+    """The rest of the stopped crawl, answered from the responses of a later one."""
+    fetcher = fetch.LandedFetcher(read_table(spark, root, "later_responses"))
+    return crawl.finish_crawl(spark, read_table(spark, root, "responses"), fetcher, new_work_dir(spark, "finished-crawl"))
+
+
+def nightly_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in the lineage nodes over two nightly runs from the stored catalog on."""
+    states, styles = new_work_dir(spark, "nightly"), read_table(spark, root, "node_styles")
+    nightly.start_from(spark, _cat(spark, root), styles, states)
+    for name in ("responses", "later_responses"):
+        nightly.take_in(spark, read_table(spark, root, name), styles, states)
+    return nightly.changes(spark, states)

@@ -77,15 +77,15 @@ def diff_latest_in_store(spark: SparkSession, root: str) -> DataFrame:
     """
     try:
         newest = (store.list_markers(spark, root).orderBy(F.desc("snapshot_ts"))
-                  .select("snapshot_ts", "stamp").limit(2).collect())
+                  .select("snapshot_ts", "stamp", "folder").limit(2).collect())
     except AnalysisException:
         newest = []
     if len(newest) < 2:
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    (new_ts, new_stamp), (old_ts, old_stamp) = newest[0], newest[1]
+    (new_ts, *new_place), (old_ts, *old_place) = newest[0], newest[1]
     columns = ("id", "name", "type", "parent", "relatives", "fill", "image")
-    old = store.read_export(spark, root, old_stamp).select(*columns)
-    new = store.read_export(spark, root, new_stamp).select(*columns)
+    old = store.read_export(spark, root, *old_place).select(*columns)
+    new = store.read_export(spark, root, *new_place).select(*columns)
     changes = snapshot_diff(old, new).select(
         F.lit(old_ts).cast("timestamp").alias("old_ts"), F.lit(new_ts).cast("timestamp").alias("new_ts"),
         "key", "change", "field", "old_value", "new_value")

@@ -27,26 +27,44 @@ from tenantmap.functions import path_base
 from tenantmap.sources.responses import parse_responses
 
 RESPONSE_DDL = "request_id BIGINT, path STRING, status INT, fetched_at TIMESTAMP, body STRING"
+ANSWER_COLUMNS = ["path", "status", "fetched_at", "body"]
+HELD_CHARS = 8 << 20
 CATEGORIES = ("users", "dataflows", "datasets", "reports", "dashboards")
 
 
 class ApiFetcher:
     """Send requests from the executors through ``fetch(path) -> (status, body)``."""
 
+    every_request_answers = True
+
     def __init__(self, fetch: Callable[[str], tuple[int, str | None]], concurrency: int = 8):
         self.fetch_one = fetch
         self.concurrency = concurrency
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, keep_answers: bool = False) -> DataFrame:
+        """Responses as they arrive; a task holds few bodies at a time.
+
+        If the function raises, the job fails. With ``keep_answers`` the task sends no more
+        requests instead and its answers so far stay, for callers that look for missing ones.
+        """
         fetch_one = self.fetch_one
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                out = []
-                for path in batch["path"]:
+            held, size = [], 0
+            for path in (p for batch in batches for p in batch["path"]):
+                try:
                     status, body = fetch_one(path)
-                    out.append((path, int(status), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
-                yield pd.DataFrame(out, columns=["path", "status", "fetched_at", "body"])
+                except Exception:
+                    if not keep_answers:
+                        raise
+                    break
+                held.append((path, int(status), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
+                size += len(body or "")
+                if size > HELD_CHARS:
+                    yield pd.DataFrame(held, columns=ANSWER_COLUMNS)
+                    held, size = [], 0
+            if held:
+                yield pd.DataFrame(held, columns=ANSWER_COLUMNS)
 
         landed = (requests.select("path").distinct()
                   .repartition(self.concurrency, "path")
@@ -58,10 +76,12 @@ class ApiFetcher:
 class LandedFetcher:
     """Answer requests from landed responses (every response of the requested lists)."""
 
+    every_request_answers = False
+
     def __init__(self, responses: DataFrame):
         self.responses = responses
 
-    def fetch(self, requests: DataFrame) -> DataFrame:
+    def fetch(self, requests: DataFrame, keep_answers: bool = False) -> DataFrame:
         wanted = requests.select(F.col("path").alias("base")).distinct()
         return (self.responses.withColumn("base", path_base("path"))
                 .join(wanted, "base", "left_semi")

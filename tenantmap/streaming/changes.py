@@ -40,9 +40,14 @@ def _marker_stream(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def _export_rows(spark: SparkSession, landing_root: str, stamps: list[str]) -> DataFrame:
-    """Rows of the named exports: a partition-pruned scan of the store."""
-    rows = spark.read.parquet(os.path.join(landing_root, "snapshots"))
-    return rows.where(F.col("snapshot").isin(*stamps)).select(*NODE_VALUE_COLUMNS)
+    """Rows of the named exports: a partition-pruned scan of each folder that holds some of them."""
+    places = store.list_markers(spark, landing_root).where(F.col("stamp").isin(*stamps)).select("folder", "stamp").collect()
+    rows = None
+    for folder in sorted({r["folder"] or "snapshots" for r in places}):
+        here = [r["stamp"] for r in places if (r["folder"] or "snapshots") == folder]
+        part = store.read_exports(spark, landing_root, here, folder).select(*NODE_VALUE_COLUMNS)
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
 
 
 def affected_pairs(all_exports: list, new_stamps: set[str]) -> list[tuple]:

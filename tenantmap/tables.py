@@ -62,6 +62,8 @@ NODE_SCHEMA = T.StructType([
 ALL_SCHEMAS: dict[str, T.StructType] = {
     **CATALOG_SCHEMAS,
     "responses": RESPONSES_SCHEMA,
+    "later_responses": RESPONSES_SCHEMA,
+    "export_files": _strings("path", "content"),
     "snapshots": SNAPSHOTS_SCHEMA,
     "node_styles": NODE_STYLES_SCHEMA,
 }
