@@ -9,12 +9,13 @@ from tenantmap.session import new_work_dir
 
 BROADCAST_BYTES = 48 << 20
 HEAVY_KEYS = 10_000
+ROW_GROUP_BYTES = 32 << 20  # a writing task holds one row group in memory
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and read it back: compressed, and safe from lost executors."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -39,3 +40,12 @@ def join_counted(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFram
     heavy = F.broadcast(table.where(F.col("n") > total / HEAVY_KEYS))
     others = rows.join(heavy.select(*keys), keys, "left_anti").join(table.where(F.col("n") <= total / HEAVY_KEYS), keys)
     return rows.join(heavy, keys).unionByName(others).drop("n")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated rows, which are those that share a ``doc_id``. Only ids are shuffled unless some repeat."""
+    repeated = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
+    return join_notes(docs, repeated, "doc_id", "left_anti", "8").unionByName(
+        join_notes(docs, repeated, "doc_id", "left_semi", "8").dropDuplicates(["doc_id"])).select(*docs.columns)

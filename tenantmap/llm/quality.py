@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tenantmap.llm import words
 
@@ -134,11 +136,16 @@ def quality_report(docs: DataFrame) -> DataFrame:
     return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(run, REPORT)
 
 
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text passes, with all their columns as they are."""
+@F.arrow_udf(BooleanType())
+def is_good(texts: pa.Array) -> pa.Array:
+    """The verdict on each text; only texts go to Python and only verdicts come back."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    return pa.array([bool(kept) for part in words.slices([batch], "text") for kept in judge(words.texts(part, "text"))["kept"]], pa.bool_())
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words.slices(batches, "text"):
-            yield part.filter(pa.array(judge(words.texts(part, "text"))["kept"]))
 
-    return docs.mapInArrow(run, docs.schema)
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns as they are.
+
+    A null or blank text fails. Repeated rows stay repeated.
+    """
+    return docs.where(is_good(docs["text"]))
