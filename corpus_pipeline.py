@@ -11,19 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantmap.llm import near_duplicates, packing, quality, repeats
-from tenantmap.llm.exchange import stored
+from tenantmap.llm.exchange import one_row_per_id, stored
 from tenantmap.llm.jobs import tokenizer_file
 from tenantmap.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, those with a null or blank text among them."""
     return quality.keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document of the smallest id in each group of near duplicates (five-word shingles, similarity 0.8)."""
-    return near_duplicates.keep_first(docs, width=5, percent=80)
+    """Keep the document of the smallest id in each group of near duplicates (five-word shingles, similarity 0.8).
+
+    Of rows that share an id one stays.
+    """
+    return near_duplicates.keep_first(one_row_per_id(docs), width=5, percent=80)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
