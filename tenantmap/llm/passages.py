@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tenantmap.llm import words
 from tenantmap.llm.exchange import join_counted, join_notes, stored
+from tenantmap.llm.repeats import merge_spans
 
 LENGTH = 20
 GRAM = 8
@@ -164,7 +165,7 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def earlier_repeats(docs: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
-    """``doc_id`` and ``spans`` (low, high: half-open runs of words, which may overlap) of all runs of twenty words that start earlier too.
+    """``doc_id`` and ``spans`` (low, high: half-open runs of words) of all runs of twenty words that start earlier too.
 
     Earlier is in a document of smaller doc_id, or before in the same one. Words are runs of
     characters other than ASCII white space. Only documents with such runs have a row. A null
@@ -186,7 +187,15 @@ def earlier_repeats(docs: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
     extended = stored(_extensions(join_notes(texts, wanted, "doc_id", "inner", "16 + 16 * size(wanted)")), "extended-seeds")
     found = (found.unionByName(_later_in_groups(extended.where(F.col("kinds") <= most)))
              .unionByName(_later_by_run(extended.where(F.col("kinds") > most))))
-    return stored(found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set(F.struct("low", "high")).alias("spans")), "repeats")
+    spans = found.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
+        for b in batches:
+            merged = [[{"low": x, "high": y} for x, y in merge_spans((s["low"], s["high"]) for s in row)] for row in b.column("spans").to_pylist()]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(merged, kind)], ["doc_id", "spans"])
+
+    return stored(spans.mapInArrow(merge, "doc_id long, spans array<struct<low: long, high: long>>"), "repeats")
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
