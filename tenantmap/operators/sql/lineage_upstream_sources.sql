@@ -1,10 +1,5 @@
 WITH conn AS (
-  SELECT owner_type, owner_id, datasource_type, '{' || array_to_string(list_transform(list_sort(json_keys(connection_details::JSON)), lambda k:
-       to_json(k) || ':' || CASE WHEN json_type(connection_details::JSON -> k) = 'OBJECT' THEN
-         '{' || array_to_string(list_transform(list_sort(json_keys(connection_details::JSON -> k)), lambda k2:
-            to_json(k2) || ':' || ((connection_details::JSON -> k) -> k2)::VARCHAR), ',') || '}'
-       ELSE (connection_details::JSON -> k)::VARCHAR END), ',') || '}' AS connection
-  FROM datasources WHERE connection_details IS NOT NULL
+  {_connections}
 )
 SELECT DISTINCT r.id AS report_id, c.connection, c.datasource_type, 'dataset' AS via
 FROM reports r JOIN conn c ON c.owner_type = 'datasets' AND c.owner_id = r.dataset_id

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantmap.operators import estate, graph, history, nodes
+from tenantmap.operators import critical, estate, graph, history, nodes, versions
 from tenantmap.plans import catalog as catalog_plans
 from tenantmap.plans import crawl, nightly, publish
 from tenantmap.session import materialize, new_work_dir
@@ -26,6 +26,8 @@ DEFAULT_OLD_DAY = "2026-11-12"
 DEFAULT_NEW_DAY = "2026-11-13"
 # Default export minute of a publishing run.
 DEFAULT_PUBLISH_TS = dt.datetime(2026, 12, 7, 12, 0, tzinfo=dt.timezone.utc)
+# Default times of the look back at the lineage: Mondays at noon.
+DEFAULT_AS_OF = tuple(dt.datetime(2026, 11, day, 12, 0, tzinfo=dt.timezone.utc) for day in (2, 9, 16, 23, 30))
 
 
 def _cat(spark: SparkSession, root: str) -> Catalog:
@@ -173,6 +175,10 @@ def datasource_impact(spark: SparkSession, root: str) -> DataFrame:
     return estate.datasource_impact(cat.datasources, cat.upstream, cat.reports, cat.tiles)
 
 
+def critical_sources(spark: SparkSession, root: str) -> DataFrame:
+    return critical.critical_sources(_cat(spark, root))
+
+
 def source_exposure(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     return estate.source_exposure(cat.users, cat.reports, cat.upstream, cat.datasources)
@@ -310,6 +316,11 @@ def link_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.link_changes(_snapshots(spark, root))
 
 
+def lineage_as_of(spark: SparkSession, root: str, times: Iterable[dt.datetime] = DEFAULT_AS_OF) -> DataFrame:
+    """The lineage links in force at each of ``times`` and how long they stayed."""
+    return versions.lineage_as_of(_snapshots(spark, root), times)
+
+
 def duplicate_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     return history.duplicate_snapshot_keys(_snapshots(spark, root))
 
