@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from tenantmap.llm import near_duplicates, packing, quality, repeats
 from tenantmap.llm.exchange import one_row_per_id, stored
-from tenantmap.llm.jobs import tokenizer_file
+from tenantmap.llm.jobs import compression_curve, tokenizer_file
 from tenantmap.tables import table_path
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject, those with a null or blank text among them."""
-    return quality.keep_good(docs)
+    """Drop documents that the quality rules reject, those with a null or blank text among them.
+
+    A ``labels`` table, if there is one, says which documents show how far good text compresses.
+    """
+    return quality.keep_good(docs, compression_curve(spark, docs, tables_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

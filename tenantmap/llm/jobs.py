@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tenantmap.llm import alignment, bpe, near_duplicates as near, packing, pages, passages, quality, repeats, scoring, shards, vectors
@@ -27,8 +28,20 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file(), keep_ids=False)
 
 
+def compression_curve(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.Curve | None:
+    """What the ``labels`` table teaches about good documents; None for a folder without that table."""
+    try:
+        labels = _table(spark, tables_dir, "labels")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return quality.learn_curve(docs, labels)
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.quality_report(_table(spark, tables_dir, "documents")).drop("ratio", "bad_chunks", "n_chunks")
+    docs = _table(spark, tables_dir, "documents")
+    return quality.quality_report(docs, compression_curve(spark, docs, tables_dir)).drop("ratio", "bad_chunks", "n_chunks")
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
