@@ -4,10 +4,10 @@ Documents are cut only if they exceed a sequence. The histogram of piece lengths
 one entry per length, so it is small whatever the data) defines a configuration program:
 a configuration is a set of lengths that fits a sequence, and every length must be covered
 as often as it occurs. Multiplicative weights solve it: each round prices the lengths, a
-knapsack over the capacity finds the best configuration, and the lengths it covers lose
-weight. The fractional solution is rounded down; what is left is packed largest first, one
-repeated configuration at a time. Spark numbers the pieces of each length and looks up
-their sequence and offset by that number.
+knapsack over the capacity finds the best configuration of the pieces left, and the lengths
+it covers lose weight. Its use is rounded to whole sequences at once, so the next round
+solves the program for what remains, until nothing does. Spark numbers the pieces of each
+length and looks up their sequence and offset by that number.
 """
 
 from __future__ import annotations
@@ -27,78 +27,55 @@ from tenantmap.session import materialize
 
 CAPACITY = 4096
 END_ID = 1
+# One configuration takes at most this part of all sequences before lengths are priced anew.
 ROUNDS = 120
+# Lengths that a knapsack chooses from, spread over all that are left.
+CHOICE = 40
+LEARNING_RATE = 0.02
+# How much more a full-length piece is worth per token than the shortest. Short ones fill gaps at the end.
+LONG_FIRST = 0.02
 
 Plan = list[tuple[dict[int, int], int]]  # a configuration (length -> pieces) and how often it is used
 
 
-def best_configuration(prices: np.ndarray, capacity: int) -> Counter:
-    """The knapsack of lengths (index) that fits ``capacity`` with the highest total price."""
-    sizes = np.flatnonzero(prices > 0)
-    value, chosen = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    price = prices[sizes]
-    fits = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        value[room] = value[room - 1]
-        if n := fits[room]:
-            total = price[:n] + value[room - sizes[:n]]
-            at = int(total.argmax())
-            if total[at] > value[room]:
-                value[room], chosen[room] = total[at], sizes[at]
-    out, room = Counter(), capacity
-    while room:
-        if chosen[room]:
-            out[int(chosen[room])] += 1
-            room -= int(chosen[room])
-        else:
-            room -= 1
+def best_configuration(sizes: np.ndarray, prices: np.ndarray, left: np.ndarray, capacity: int) -> Counter:
+    """The knapsack that fits ``capacity`` with the highest total price and at most ``left`` pieces of each size."""
+    value, bundles = np.zeros(capacity + 1), []
+    for size, price, n in zip(sizes.tolist(), prices.tolist(), np.minimum(left, capacity // sizes).tolist()):
+        pieces = 1
+        while n:  # bundles of 1, 2, 4, ... pieces make up any number up to n
+            pieces = min(pieces, n)
+            room = pieces * size
+            more = value[:capacity + 1 - room] + pieces * price
+            bundles.append((size, pieces, room, more > value[room:]))
+            np.maximum(more, value[room:], out=value[room:])
+            n, pieces = n - pieces, 2 * pieces
+    out, free = Counter(), capacity
+    for size, pieces, room, better in reversed(bundles):
+        if free >= room and better[free - room]:
+            out[size] += pieces
+            free -= room
     return out
 
 
-def fractional_plan(counts: np.ndarray, capacity: int, rounds: int = ROUNDS) -> list[tuple[Counter, float]]:
-    """Configurations and fractional uses that cover every length about as often as it occurs."""
-    present = counts > 0
-    need = np.where(present, counts, 1).astype(float)
-    least = (counts * np.arange(len(counts))).sum() / capacity
-    weight, found = np.where(present, np.arange(len(counts)) * need, 0.0), []
-    use = least / rounds
-    for _ in range(rounds):
-        config = best_configuration(np.where(present, weight / need, 0.0), capacity)
-        found.append((config, use))
-        for size, n in config.items():
-            weight[size] *= np.exp(-min(4.0, 2 * n * use / need[size]))
-    return found
-
-
-def _largest_first(left: np.ndarray, capacity: int) -> dict[int, int]:
-    """Fill one sequence with the largest remaining lengths that fit."""
-    config, room, top = {}, capacity, capacity
-    while room:
-        fits = np.flatnonzero(left[1:min(room, top) + 1])
-        if not len(fits):
-            break
-        size = int(fits[-1]) + 1
-        config[size] = min(int(left[size]), room // size)
-        room -= config[size] * size
-        top = size - 1
-    return config
-
-
 def plan_sequences(counts: np.ndarray, capacity: int = CAPACITY, rounds: int = ROUNDS) -> Plan:
-    """Configurations with whole uses that hold every piece exactly once. ``counts`` is indexed by length."""
-    left, plan = counts.astype(np.int64).copy(), []
-    for config, use in fractional_plan(counts, capacity, rounds) if counts.max(initial=0) > 1 else []:
-        times = min([int(use), *(int(left[s]) // n for s, n in config.items())])
-        if times > 0:
-            plan.append((dict(config), times))
-            for s, n in config.items():
-                left[s] -= n * times
+    """Configurations with whole uses that hold every piece exactly once. ``counts`` is indexed by length.
+
+    A round uses up a length or takes its full part of the sequences, so the plan has at most
+    about as many entries as there are lengths and rounds, however many pieces there are.
+    """
+    left, lengths, plan = counts.astype(np.int64).copy(), np.arange(len(counts)), []
+    part = max(1, int((left * lengths).sum()) // (capacity * rounds))
+    price = lengths * (1 + LONG_FIRST * lengths / capacity)
     while left.any():
-        config = _largest_first(left, capacity)
-        times = min(int(left[s]) // n for s, n in config.items())
-        plan.append((config, times))
+        sizes = np.flatnonzero(left)
+        sizes = sizes[np.unique(np.linspace(0, len(sizes) - 1, min(CHOICE, len(sizes))).astype(int))]
+        config = best_configuration(sizes, price[sizes], left[sizes], capacity)
+        times = min(part, *(int(left[s]) // n for s, n in config.items()))
+        plan.append((dict(config), times))
         for s, n in config.items():
             left[s] -= n * times
+            price[s] *= np.exp(-LEARNING_RATE * n * times / counts[s])
     return plan
 
 
