@@ -1,10 +1,8 @@
 """The lineage graph derived from the node table, and analyses over it.
 
 Edges come from the node lists: a parent ``p`` of node ``n`` gives ``p -> n`` and a
-relative ``r`` gives ``n -> r``. The iterative analyses (components, depth) run one
-join and one aggregation per round and cut the plan lineage with a reliable checkpoint
-in the session's checkpoint folder after every round, so a lost executor recomputes at
-most one round. Rounds stop when nothing changes; there is no round limit.
+relative ``r`` gives ``n -> r``. Components, depths and cycles are found in rounds, see
+:mod:`tenantmap.operators.reach`.
 """
 
 from __future__ import annotations
@@ -12,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantmap.session import work_root
+from tenantmap.operators.reach import longest_chains, smallest_sources, strong_groups
+from tenantmap.session import materialize
 
 
 def lineage_edges(nodes: DataFrame) -> DataFrame:
@@ -50,69 +49,41 @@ def _undirected_pairs(nodes: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def lineage_components(nodes: DataFrame) -> DataFrame:
-    """Connected components of the undirected lineage graph.
-
-    Minimum-label propagation with pointer jumping: every vertex starts with its own id,
-    repeatedly takes the smallest label among itself and its neighbours and then the
-    label of that label, until no label changes. The final label is the smallest id of
-    the component (code point order).
-    """
-    pairs = _cut(_undirected_pairs(nodes))
+    """Connected components of the undirected lineage graph, named by their smallest id in code point order."""
+    pairs = materialize(_undirected_pairs(nodes))
     vertices = (nodes.select(F.col("id").alias("v"))
                 .unionByName(pairs.select(F.col("src").alias("v")))
                 .where(F.col("v").isNotNull()).distinct())
-    labels = _cut(vertices.select("v", F.col("v").alias("c")))
-    while True:
-        offers = (pairs.join(labels.withColumnRenamed("v", "src"), "src")
-                  .select(F.col("dst").alias("v"), "c", F.lit(None).cast("string").alias("old")))
-        best = (labels.select("v", "c", F.col("c").alias("old")).unionByName(offers)
-                .groupBy("v").agg(F.min("c").alias("c"), F.min("old").alias("old")))
-        # Pointer jumping: take the label of the label, which is never larger and lies
-        # in the same component, so long chains shrink by about half per round.
-        jumped = (best.join(best.select(F.col("v").alias("c"), F.col("c").alias("cc")), "c", "left")
-                  .select("v", F.least("c", F.coalesce("cc", "c")).alias("c"), "old"))
-        best = _cut(jumped)
-        # The previous label travels with each vertex, so counting changes is a scan.
-        moved = best.where(F.col("c") != F.col("old")).count()
-        labels = best.select("v", "c")
-        if moved == 0:
-            break
+    labels = smallest_sources(pairs, vertices)
     sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "c").select(F.col("v").alias("node_id"), F.col("c").alias("component_id"), "size")
 
 
+def _parent_links(nodes: DataFrame) -> DataFrame:
+    return nodes.select(F.explode("parent").alias("src"), F.col("id").alias("dst")).distinct()
+
+
 def lineage_depth(nodes: DataFrame) -> DataFrame:
-    """Longest chain of parent links ending at each vertex; NULL on or below a cycle.
+    """Longest chain of parent links ending at each vertex; NULL on or below a cycle."""
+    links = materialize(_parent_links(nodes))
+    vertices = (nodes.select(F.col("id").alias("v")).unionByName(links.select(F.col("src").alias("v")))
+                .unionByName(links.select(F.col("dst").alias("v"))).where(F.col("v").isNotNull()).distinct())
+    return longest_chains(links, vertices).withColumnRenamed("v", "node_id")
+
+
+def lineage_cycles(nodes: DataFrame) -> DataFrame:
+    """The nodes that are their own ancestors by parent links: ``cycle_id, node_id, size``.
 
-    Vertices are resolved in rounds: one whose every parent is resolved gets one more
-    than the deepest parent. Vertices on a cycle, or reachable from one, never resolve.
+    These are why :func:`lineage_depth` has no depth for them and all below them. Nodes on
+    cycles that share a node have one ``cycle_id``, the smallest id among them. A sound
+    tenant has no rows.
     """
-    links = _cut(nodes.select(F.explode("parent").alias("u"), F.col("id").alias("v")).distinct())
-    vertices = (nodes.select(F.col("id").alias("v")).unionByName(links.select(F.col("u").alias("v")))
-                .unionByName(links.select("v")).where(F.col("v").isNotNull()).distinct())
-    indeg = links.groupBy("v").agg(F.count(F.lit(1)).alias("indeg"))
-    # One row per vertex: its number of parents and its depth once resolved.
-    state = _cut(vertices.join(indeg, "v", "left").select(
-        "v", F.coalesce("indeg", F.lit(0)).alias("indeg"),
-        F.when(F.col("indeg").isNull(), F.lit(0)).alias("depth")))
-    while True:
-        resolved = state.where(F.col("depth").isNotNull()).select(F.col("v").alias("u"), F.col("depth").alias("d"))
-        done = (links.join(resolved, "u").groupBy("v")
-                .agg(F.count(F.lit(1)).alias("done"), F.max("d").alias("deepest")))
-        ready = F.when(F.col("done") == F.col("indeg"), F.col("deepest") + 1)
-        nxt = _cut(state.join(done, "v", "left").select(
-            "v", "indeg", F.coalesce("depth", ready).alias("depth"),
-            (F.col("depth").isNull() & ready.isNotNull()).alias("fresh")))
-        state = nxt.drop("fresh")
-        if nxt.where("fresh").count() == 0:
-            break
-    return state.select(F.col("v").alias("node_id"), F.col("depth").cast("int").alias("depth"))
+    links = materialize(_parent_links(nodes))
+    alone = links.where("src = dst").select(F.col("src").alias("v"), F.col("src").alias("group_id"))
+    members = materialize(strong_groups(links).unionByName(alone).groupBy("v").agg(F.min("group_id").alias("cycle_id")))
+    sizes = members.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "cycle_id").select("cycle_id", F.col("v").alias("node_id"), "size")
 
 
 def lineage_downstream(dataflows: DataFrame, upstream: DataFrame, reports: DataFrame,

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantmap.operators import critical, estate, graph, history, nodes, versions
+from tenantmap.operators import critical, estate, graph, history, migration, nodes, versions
 from tenantmap.plans import catalog as catalog_plans
 from tenantmap.plans import crawl, nightly, publish
 from tenantmap.session import materialize, new_work_dir
@@ -158,6 +158,10 @@ def lineage_depth(spark: SparkSession, root: str) -> DataFrame:
     return graph.lineage_depth(_nodes(spark, root))
 
 
+def lineage_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return graph.lineage_cycles(_nodes(spark, root))
+
+
 def lineage_downstream(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     return graph.lineage_downstream(cat.dataflows, cat.upstream, cat.reports, cat.tiles)
@@ -208,6 +212,10 @@ def workspace_dependencies(spark: SparkSession, root: str) -> DataFrame:
     return estate.workspace_dependencies(cat.reports, cat.datasets, cat.upstream)
 
 
+def migration_waves(spark: SparkSession, root: str) -> DataFrame:
+    return migration.migration_waves(_cat(spark, root))
+
+
 def workspace_inventory(spark: SparkSession, root: str) -> DataFrame:
     return estate.workspace_inventory(_cat(spark, root))
 

@@ -33,13 +33,13 @@ CHANGE_SCHEMA = ("old_ts TIMESTAMP, new_ts TIMESTAMP, key STRING, change STRING,
 NODE_VALUE_COLUMNS = ("snapshot_ts", "id", "name", "type", "parent", "relatives", "fill", "image")
 
 
-def _marker_stream(spark: SparkSession, landing_root: str) -> DataFrame:
+def marker_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     return (spark.readStream.schema(store.MARKER_SCHEMA)
             .option("maxFilesPerTrigger", 64)
             .json(os.path.join(landing_root, "markers")))
 
 
-def _export_rows(spark: SparkSession, landing_root: str, stamps: list[str]) -> DataFrame:
+def export_rows(spark: SparkSession, landing_root: str, stamps: list[str]) -> DataFrame:
     """Rows of the named exports: a partition-pruned scan of each folder that holds some of them."""
     places = store.list_markers(spark, landing_root).where(F.col("stamp").isin(*stamps)).select("folder", "stamp").collect()
     rows = None
@@ -82,7 +82,7 @@ def update_change_history(spark: SparkSession, batch: DataFrame, epoch: int, lan
     if not pairs:
         return
     stamps = sorted({p[1] for p in pairs} | {p[3] for p in pairs})
-    rows = _export_rows(spark, landing_root, stamps)
+    rows = export_rows(spark, landing_root, stamps)
     pair_df = (spark.createDataFrame(pairs, "old_ts TIMESTAMP, old_stamp STRING, new_ts TIMESTAMP, new_stamp STRING")
                .withColumn("epoch", F.lit(epoch).cast("bigint")))
     changes = history.change_history_of_pairs(rows, pair_df.select("old_ts", "new_ts"))
@@ -101,7 +101,7 @@ def stream_changes(spark: SparkSession, landing_root: str, out_root: str, checkp
     With ``available_now`` the query processes every export landed so far and stops;
     otherwise it keeps running and picks up new exports as their markers land.
     """
-    writer = (_marker_stream(spark, landing_root).writeStream
+    writer = (marker_stream(spark, landing_root).writeStream
               .foreachBatch(lambda df, epoch: update_change_history(spark, df, epoch, landing_root, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -126,7 +126,7 @@ def update_latest_nodes(spark: SparkSession, batch: DataFrame, landing_root: str
     if not newest or newest[0]["stamp"] not in new_stamps:
         return
     stamp = newest[0]["stamp"]
-    kept = history.latest_row_per_key(_export_rows(spark, landing_root, [stamp]))
+    kept = history.latest_row_per_key(export_rows(spark, landing_root, [stamp]))
     (kept.withColumn("snapshot", F.lit(stamp))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot").parquet(os.path.join(out_root, "current")))
@@ -135,7 +135,7 @@ def update_latest_nodes(spark: SparkSession, batch: DataFrame, landing_root: str
 def stream_latest_nodes(spark: SparkSession, landing_root: str, out_root: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the current-node table at the newest export."""
-    writer = (_marker_stream(spark, landing_root).writeStream
+    writer = (marker_stream(spark, landing_root).writeStream
               .foreachBatch(lambda df, _epoch: update_latest_nodes(spark, df, landing_root, out_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -2,8 +2,8 @@
 
 import random
 
-from tenantmap.operators import graph
-from tenantmap.tables import NODE_SCHEMA
+from tenantmap.operators import graph, migration
+from tenantmap.tables import CATALOG_SCHEMAS, NODE_SCHEMA, Catalog
 
 
 def nodes_frame(spark, rows):
@@ -86,3 +86,42 @@ def test_top_degree_ranks_by_degree_then_id(spark):
     rows = [("a", "A", "reports", ["w"], []), ("b", "B", "reports", ["w"], ["a"]), ("w", "W", "workspaces", [], [])]
     got = [(r["rank"], r["node_id"], r["degree"]) for r in graph.top_degree_nodes(nodes_frame(spark, rows)).collect()]
     assert sorted(got) == [(1, "a", 2), (2, "b", 2), (3, "w", 2)]
+
+
+def reached(links, start):
+    """Vertices at the end of at least one link from ``start`` on."""
+    seen, todo = set(), [start]
+    while todo:
+        at = todo.pop()
+        new = {b for a, b in links if a == at} - seen
+        seen |= new
+        todo += new
+    return seen
+
+
+def test_cycles_match_brute_force(spark):
+    sizes = set()
+    for seed in (0, 40):
+        rows = random_nodes(seed, 12) + [("s", "S", "reports", ["s"], []), ("t", "T", "reports", ["s"], [])]
+        links = {(p, r[0]) for r in rows for p in r[3]}
+        after = {v: reached(links, v) for link in links for v in link}
+        groups = {v: {w for w in after[v] if v in after[w]} for v in after}
+        expected = {(min(g), v, len(g)) for v, g in groups.items() if g}
+        assert {tuple(r) for r in graph.lineage_cycles(nodes_frame(spark, rows)).collect()} == expected
+        sizes |= {e[2] for e in expected}
+    assert sizes == {1, 2, 3, 4, 5}
+
+
+def test_migration_waves_put_needed_workspaces_first(spark):
+    rows = {name: [] for name in CATALOG_SCHEMAS}
+    # c and d need each other through e; b needs c; a needs b and nobody; f stands alone; x has no row.
+    rows["workspaces"] = [(w, "Same name") for w in "abcdeff"]
+    rows["datasets"] = [(w, f"set-{w}", "Set", None) for w in "abcdefx"]
+    rows["dataflows"] = [("e", "flow-e", "Flow")]
+    rows["reports"] = [("a", "report-a", "R", "set-b"), ("b", "report-b", "R", "set-c"), ("d", "report-d", "R", "set-c"),
+                       ("f", "report-f", "R", "set-x"), ("f", "report-g", "R", "gone"), ("x", "report-x", "R", "set-f"), ("a", "own", "R", "set-a")]
+    rows["upstream"] = [("c", "set-c", "flow-e", "wrong"), ("f", "set-f", None, "a")]
+    rows["tiles"] = [("e", "board", "report-d", None), ("e", "board", "report-d", None), ("f", "board-f", None, None)]
+    cat = Catalog(**{name: spark.createDataFrame(rows[name], CATALOG_SCHEMAS[name]) for name in rows})
+    found = sorted(tuple(r) for r in migration.migration_waves(cat).collect())
+    assert found == [("a", "a", 1, 3), ("b", "b", 1, 2), ("c", "c", 3, 1), ("d", "c", 3, 1), ("e", "c", 3, 1), ("f", "f", 1, 1)]
