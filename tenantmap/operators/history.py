@@ -172,13 +172,18 @@ def change_history_of_pairs(snapshots: DataFrame, pairs: DataFrame) -> DataFrame
     return _classified(grouped, ["old_ts", "new_ts"])
 
 
+def compared_ids(snapshots: DataFrame) -> DataFrame:
+    """Per pair of consecutive exports and id the kept old row ``o`` and new row ``n`` (NULL when absent)."""
+    return _group_sides(_paired_rows(snapshots), ["old_ts", "new_ts", "id"])
+
+
 def change_history(snapshots: DataFrame) -> DataFrame:
     """The change set of every pair of consecutive exports, in one job.
 
     Columns ``old_ts, new_ts, key, change, field, old_value, new_value``. An id that
     leaves and returns is removed in one pair and added in a later one.
     """
-    grouped = _group_sides(_paired_rows(snapshots), ["old_ts", "new_ts", "id"])
+    grouped = compared_ids(snapshots)
     return _classified(grouped, ["old_ts", "new_ts"])
 
 
@@ -193,7 +198,7 @@ def pair_status(grouped: DataFrame) -> Column:
 
 def change_summary(snapshots: DataFrame) -> DataFrame:
     """Number of added, removed and changed ids per export pair and node type."""
-    grouped = _group_sides(_paired_rows(snapshots), ["old_ts", "new_ts", "id"])
+    grouped = compared_ids(snapshots)
     return (grouped
             .select("old_ts", "new_ts",
                     F.coalesce(F.col("n.type"), F.col("o.type")).alias("node_type"),

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantmap.operators import critical, estate, graph, history, migration, nodes, versions
+from tenantmap.operators import access, critical, estate, graph, history, migration, nodes, recreated, versions
 from tenantmap.plans import catalog as catalog_plans
 from tenantmap.plans import crawl, nightly, publish
 from tenantmap.session import materialize, new_work_dir
@@ -329,6 +329,10 @@ def lineage_as_of(spark: SparkSession, root: str, times: Iterable[dt.datetime] =
     return versions.lineage_as_of(_snapshots(spark, root), times)
 
 
+def recreated_objects(spark: SparkSession, root: str) -> DataFrame:
+    return recreated.recreated_objects(_snapshots(spark, root))
+
+
 def duplicate_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     return history.duplicate_snapshot_keys(_snapshots(spark, root))
 
@@ -422,6 +426,11 @@ def crawl_changes(spark: SparkSession, root: str) -> DataFrame:
     return catalog_plans.crawl_changes(spark, _cat(spark, root), read_table(spark, root, "responses"))
 
 
+def access_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Who gained, lost or changed access between the two stored crawls."""
+    return access.access_changes(read_table(spark, root, "responses"), read_table(spark, root, "later_responses"))
+
+
 def fetch_children(spark: SparkSession, root: str) -> DataFrame:
     """Datasource lists of every dataflow and dataset and tile lists of every dashboard,
     answered from the landed responses (this environment has no live API)."""
