@@ -16,11 +16,10 @@ from tenantmap.session import materialize
 
 def lineage_edges(nodes: DataFrame) -> DataFrame:
     """Directed edges ``src, dst, kind, node_type``, one per distinct list element."""
-    parents = nodes.select(F.explode("parent").alias("src"), F.col("id").alias("dst"),
-                           F.lit("parent").alias("kind"), F.col("type").alias("node_type"))
-    relatives = nodes.select(F.col("id").alias("src"), F.explode("relatives").alias("dst"),
-                             F.lit("relative").alias("kind"), F.col("type").alias("node_type"))
-    return parents.unionByName(relatives).distinct()
+    link = lambda src, dst, kind: F.struct(src.alias("src"), dst.alias("dst"), F.lit(kind).alias("kind"))
+    node = F.col("id")
+    links = F.concat(F.transform("parent", lambda p: link(p, node, "parent")), F.transform("relatives", lambda r: link(node, r, "relative")))
+    return nodes.select(F.explode(links).alias("l"), F.col("type").alias("node_type")).select("l.*", "node_type").distinct()
 
 
 def resolved_edges(nodes: DataFrame, edges: DataFrame | None = None) -> DataFrame:

@@ -361,9 +361,11 @@ def merge_next(history: DataFrame, export: DataFrame, ts: dt.datetime) -> DataFr
 
     Only open versions are compared with it: those that changed or left are closed, and
     new and changed ids open a version. Closed versions stay as they are, so a merge costs
-    the same however long the history is. Merging the newest export again changes nothing.
+    the same however long the history is. If the newest export is merged again, what it did
+    before is undone first, so a corrected export replaces it.
     """
     at, none = F.lit(ts).cast("timestamp"), F.lit(None).cast("timestamp")
+    history = history.where(F.col("valid_from") < at).withColumn("valid_to", F.when(F.col("valid_to") < at, F.col("valid_to")))
     stored = (history.where("valid_to is null")
               .select(F.col("id").alias("old_id"), F.col("valid_from").alias("since"), _kept().alias("o")))
     new = latest_row_per_key(export).select("id", _kept().alias("n"))

@@ -143,7 +143,7 @@ def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolved_edges(spark: SparkSession, root: str) -> DataFrame:
-    return graph.resolved_edges(_nodes(spark, root))
+    return graph.resolved_edges(materialize(_nodes(spark, root)))
 
 
 def top_degree_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -343,12 +343,13 @@ def flapping_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def node_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """The stored history after the newest export: earlier exports are loaded in bulk and
-    stored, then the newest is merged as in a nightly run."""
+    stored, then the newest is merged as in a nightly run, and the result is stored as the next history."""
     snaps = _snapshots(spark, root)
     newest = snaps.agg(F.max("snapshot_ts")).first()[0]
-    path = new_work_dir(spark, "history")
-    history.node_history_scd2(snaps.where(F.col("snapshot_ts") < F.lit(newest))).write.parquet(path)
-    return history.merge_next(spark.read.parquet(path), snaps.where(F.col("snapshot_ts") == F.lit(newest)), newest)
+    before, after = new_work_dir(spark, "history"), new_work_dir(spark, "history")
+    history.node_history_scd2(snaps.where(F.col("snapshot_ts") < F.lit(newest))).write.parquet(before)
+    history.merge_next(spark.read.parquet(before), snaps.where(F.col("snapshot_ts") == F.lit(newest)), newest).write.parquet(after)
+    return spark.read.parquet(after)
 
 
 # Responses and crawls.

@@ -185,3 +185,13 @@ def test_merging_exports_in_time_order(spark):
     for ts in (*times[1:], times[-1]):
         merged = history.merge_next(merged, s.where(F.col("snapshot_ts") == ts), ts).checkpoint()
     assert versions(merged) == versions(history.node_history_scd2(s))
+
+
+def test_corrected_newest_export_replaces_its_first_version(spark):
+    t1, t2 = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    first = export_rows(T0, [("a", "A", None), ("b", "B", None)]) + export_rows(t1, [("a", "A", None), ("b", "B2", None)])
+    wrong, right = ([("a", "Typo", None), ("x", "Stray", None)], [("a", "A", None), ("b", "B3", None), ("c", "C", None)])
+    merged = history.node_history_scd2(frame(spark, first))
+    for rows in (wrong, right, right):
+        merged = history.merge_next(merged, frame(spark, export_rows(t2, rows)), t2).checkpoint()
+    assert versions(merged) == versions(history.node_history_scd2(frame(spark, first + export_rows(t2, right))))
