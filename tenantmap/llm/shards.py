@@ -4,7 +4,7 @@ Rows are ordered by a hash of their group, then by a hash of their own key. Each
 counts the exact bytes of the cells around every shard boundary that is not settled, takes
 the cell edge nearest to the wanted byte position, and looks into that cell only if the
 edge is off by more than the tolerance. Cells are bounded in number, so only those sums
-reach the driver. A group of equal rows is cut only if it is large for a shard. When all
+reach the driver. A group of equal rows is cut only if it is larger than a shard. When all
 boundaries are settled the rows move once, to be numbered within their shard.
 """
 
@@ -32,7 +32,7 @@ def _prefix(high: Column, low: Column, digits: int) -> Column:
     return F.concat_ws(".", *(_digit(high, low, i).cast("string") for i in range(digits))) if digits else F.lit("")
 
 
-def find_splitters(rows: DataFrame, shards: int, tolerance: float, cut_groups: float) -> list[tuple[int, int]]:
+def find_splitters(rows: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int]]:
     """Boundaries ``(group hash, row hash)`` between shards; a row at or above one lies behind it."""
     high, low = F.col("_high"), F.col("_low")
     total = rows.agg(F.sum("_size")).first()[0] or 0
@@ -61,7 +61,8 @@ def find_splitters(rows: DataFrame, shards: int, tolerance: float, cut_groups: f
             found[i] = ((*prefix, digit), 0)
             inside = edges[-2]
             open_[i] = ((*prefix, inside[1]), inside[2])
-            if error <= share * (tolerance if level < DIGITS - 1 else cut_groups):
+            one_group = level == DIGITS - 1  # the cell holds rows of one group hash
+            if error <= share * tolerance or one_group and edges[-1][2] - inside[2] <= share:
                 del open_[i]
     return sorted(_number(digits) for digits, _ in found.values())
 
@@ -74,19 +75,18 @@ def _number(digits: tuple[int, ...]) -> tuple[int, int]:
     return value >> (DIGIT_BITS * DIGITS), value & ((1 << DIGIT_BITS * DIGITS) - 1)
 
 
-def shard_rows(rows: DataFrame, shards: int, size: str, group: str, key: str, tolerance: float = 0.01,
-               cut_groups: float = 0.1) -> DataFrame:
+def shard_rows(rows: DataFrame, shards: int, size: str, group: str, key: str, tolerance: float = 0.01) -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard).
 
-    ``size`` is the column to balance; rows equal in ``group`` stay together unless a
-    boundary among them would be off by more than ``cut_groups`` of a shard; ``key`` orders
-    rows of one group. Null groups and keys count as equal values. ``rows`` is read once
+    ``size`` is the column to balance; rows equal in ``group`` stay together unless they are
+    more than a shard holds, so a shard may miss its share by half a group at either end;
+    ``key`` orders rows of one group. Null groups and keys count as equal values. ``rows`` is read once
     per round, so pass a stored table. Existing columns ``shard`` and ``slot`` are replaced.
     """
     hashed = lambda c: F.shiftrightunsigned(F.xxhash64(c), 64 - DIGIT_BITS * DIGITS)
     placed = rows.drop("shard", "slot").withColumns({"_high": hashed(group), "_low": hashed(key), "_size": F.col(size)})
     behind = lambda at: ((F.col("_high") > at[0]) | ((F.col("_high") == at[0]) & (F.col("_low") >= at[1]))).cast("int")
-    splitters = find_splitters(placed, shards, tolerance, cut_groups)
+    splitters = find_splitters(placed, shards, tolerance)
     placed = placed.withColumn("shard", reduce(lambda a, b: a + b, map(behind, splitters), F.lit(0)))
     tasks = max(1, -(-placed.count() // (shards * ROWS_PER_TASK)))
     placed = placed.withColumn("_task", F.pmod(F.xxhash64("_low", "_high"), F.lit(tasks)).cast("int"))
