@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantmap.operators.reach import longest_chains, smallest_sources, strong_groups
+from tenantmap.operators.reach import connected_groups, longest_chains, strong_groups
 from tenantmap.session import materialize
 
 
@@ -42,21 +42,12 @@ def top_degree_nodes(nodes: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "node_id", "degree")
 
 
-def _undirected_pairs(nodes: DataFrame) -> DataFrame:
-    e = lineage_edges(nodes).select("src", "dst")
-    both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
-
-
 def lineage_components(nodes: DataFrame) -> DataFrame:
     """Connected components of the undirected lineage graph, named by their smallest id in code point order."""
-    pairs = materialize(_undirected_pairs(nodes))
-    vertices = (nodes.select(F.col("id").alias("v"))
-                .unionByName(pairs.select(F.col("src").alias("v")))
-                .where(F.col("v").isNotNull()).distinct())
-    labels = smallest_sources(pairs, vertices)
-    sizes = labels.groupBy("c").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "c").select(F.col("v").alias("node_id"), F.col("c").alias("component_id"), "size")
+    linked = F.array_distinct(F.concat(F.array("id"), "parent", "relatives"))
+    rows = nodes.where(F.col("id").isNotNull()).select(F.monotonically_increasing_id().alias("n"), linked.alias("linked"))
+    return (connected_groups(rows.select("n", F.explode("linked").alias("v")))
+            .select(F.col("v").alias("node_id"), F.col("c").alias("component_id"), "size"))
 
 
 def _parent_links(nodes: DataFrame) -> DataFrame:

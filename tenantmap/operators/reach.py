@@ -1,8 +1,8 @@
-"""Reachability over directed links: smallest sources, strongly connected groups, longest chains.
+"""Reachability over links: connected groups, smallest sources, strongly connected groups, longest chains.
 
 Links are rows ``src, dst``; vertices may be of any type that sorts, structs included. Each
 analysis goes in rounds of one join and one aggregation, keeps every round in the session's
-checkpoint folder, and ends when nothing changes.
+work folder, and ends when nothing changes.
 """
 
 from __future__ import annotations
@@ -10,13 +10,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenantmap.session import materialize
+from tenantmap.session import materialize, stored
+
+
+def connected_groups(members: DataFrame) -> DataFrame:
+    """``v, c, size``: each vertex with the smallest one and the number of vertices of its connected group.
+
+    ``members`` has rows ``n, v`` with a number ``n``; vertices that share a number are linked.
+    The vertices are shuffled to find the least number of each, and groups are then found
+    among the numbers alone, which take little space.
+    """
+    members = stored(members.where(F.col("v").isNotNull()))
+    firsts = stored(members.groupBy("v").agg(F.min("n").alias("n")))
+    links = members.join(firsts.withColumnRenamed("n", "first"), "v").select(F.col("n").alias("a"), F.col("first").alias("b"))
+    merged = _merged_numbers(links)
+    groups = stored(firsts.join(merged, "n", "left").select("v", F.coalesce("into", "n").alias("n")))
+    least = groups.groupBy("n").agg(F.min("v").alias("c"), F.count(F.lit(1)).alias("size"))
+    return groups.join(least, "n").select("v", "c", "size")
+
+
+def _merged_numbers(links: DataFrame) -> DataFrame:
+    """``n, into``: every number in links ``a, b`` between different ones, with one number for its connected group.
+
+    In each round every number merges into one of its neighbours or stays, whichever comes
+    first in a new random order, and links are kept between the merged ones. That leaves at
+    most about two thirds of the numbers, so all rounds together store little more than the first.
+    """
+    def pairs(a: str, b: str) -> DataFrame:
+        return links.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+    links, steps = stored(pairs("a", "b")), []
+    while not steps or not links.isEmpty():
+        place = lambda number: F.xxhash64(F.lit(len(steps)), number)
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        first = both.groupBy("a").agg(F.min_by("b", place("b")).alias("b"))
+        steps.append(stored(first.select(F.col("a").alias("n"), F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b")).alias("into"))))
+        links = (links.join(steps[-1].select(F.col("n").alias("a"), F.col("into").alias("c")), "a")
+                 .join(steps[-1].select(F.col("n").alias("b"), F.col("into").alias("d")), "b"))
+        links = stored(pairs("c", "d"))
+    merged = steps.pop()
+    while steps:
+        later = merged.select(F.col("n").alias("into"), F.col("into").alias("last"))
+        merged = stored(steps.pop().join(later, "into", "left").select("n", F.coalesce("last", "into").alias("into")))
+    return merged
 
 
 def smallest_sources(links: DataFrame, vertices: DataFrame) -> DataFrame:
     """``v, c``: for each row ``v`` of ``vertices`` the smallest vertex that reaches it, itself included.
 
-    If every link runs both ways, that is the smallest vertex of its connected component.
     Vertices offer their smallest source along their links when it has changed, and then
     take over the source of that source, so long chains shrink by about half per round.
     """

@@ -2,7 +2,7 @@
 
 import random
 
-from tenantmap.operators import graph, migration
+from tenantmap.operators import graph, migration, reach
 from tenantmap.tables import CATALOG_SCHEMAS, NODE_SCHEMA, Catalog
 
 
@@ -74,6 +74,15 @@ def test_components_match_brute_force(spark):
         assert got == brute_components(rows)
 
 
+def test_ids_are_stored_three_times_however_long_a_chain_is(spark, monkeypatch):
+    kept, keep = [], reach.stored
+    monkeypatch.setattr(reach, "stored", lambda df: kept.append(df.columns) or keep(df))
+    rows = [(f"n{i:03d}", "N", "datasets", [f"n{i - 1:03d}"] if i else [], []) for i in range(200)]
+    found = {(r["component_id"], r["size"]) for r in graph.lineage_components(nodes_frame(spark, rows)).collect()}
+    assert found == {("n000", 200)}
+    assert len(kept) > 6 and sum("v" in columns for columns in kept) == 3
+
+
 def test_depth_matches_brute_force_with_cycles(spark):
     rows = random_nodes(4) + [("c1", "C1", "datasets", ["c2"], []), ("c2", "C2", "datasets", ["c1"], []),
                               ("c3", "C3", "reports", ["c2"], []), ("s", "S", "reports", ["s"], [])]
