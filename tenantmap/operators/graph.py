@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantmap.operators.reach import connected_groups, longest_chains, strong_groups
-from tenantmap.session import materialize
+from tenantmap.session import materialize, stored
 
 
 def lineage_edges(nodes: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def lineage_cycles(nodes: DataFrame) -> DataFrame:
     cycles that share a node have one ``cycle_id``, the smallest id among them. A sound
     tenant has no rows.
     """
-    links = materialize(_parent_links(nodes))
+    links = stored(nodes.select(F.explode("parent").alias("src"), F.col("id").alias("dst")))
     alone = links.where("src = dst").select(F.col("src").alias("v"), F.col("src").alias("group_id"))
     members = materialize(strong_groups(links).unionByName(alone).groupBy("v").agg(F.min("group_id").alias("cycle_id")))
     sizes = members.groupBy("cycle_id").agg(F.count(F.lit(1)).alias("size"))

@@ -78,6 +78,21 @@ def _way(name: str, vertex: str) -> Column:
     return F.struct(F.lit(name).alias("way"), F.col(vertex).alias("id"))
 
 
+def _between_links(links: DataFrame) -> DataFrame:
+    """``links`` without repeats and without most of those that lead to a dead end or start where none arrives.
+
+    Such links are in no cycle. They are dropped from both sides as long as that at least halves what is left.
+    """
+    left = stored(links)
+    before, now = None, left.count()
+    while now and (before is None or 2 * now <= before):
+        onward = left.join(left.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+        onward = stored(onward.select("src", "dst"))
+        left = stored(onward.join(onward.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").select("src", "dst"))
+        before, now = now, left.count()
+    return stored(left.distinct())
+
+
 def strong_groups(links: DataFrame) -> DataFrame:
     """``v, group_id``: the vertices that reach each other around a cycle, with the smallest of them.
 
@@ -86,7 +101,7 @@ def strong_groups(links: DataFrame) -> DataFrame:
     agree in both values, so links between vertices that differ in one are dropped, and the
     rest is solved again. Vertices that are in no cycle, or only linked with themselves, have no row.
     """
-    left = materialize(links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    left = _between_links(links.where(F.col("src") != F.col("dst")).select("src", "dst"))
     found = left.select(F.col("src").alias("v"), F.col("src").alias("group_id")).limit(0)
     while not left.isEmpty():
         both = materialize(left.select(_way("from", "src").alias("src"), _way("from", "dst").alias("dst"))

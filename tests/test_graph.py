@@ -121,6 +121,12 @@ def test_cycles_match_brute_force(spark):
     assert sizes == {1, 2, 3, 4, 5}
 
 
+def test_links_outside_cycles_are_dropped_first(spark):
+    links = [("a", "b"), ("b", "a"), ("w", "a")] + [(p, f"{p}{i}") for p in "abw" for i in range(4)]
+    left = reach._between_links(spark.createDataFrame(links + links, "src string, dst string"))
+    assert sorted(map(tuple, left.collect())) == [("a", "b"), ("b", "a")]
+
+
 def test_migration_waves_put_needed_workspaces_first(spark):
     rows = {name: [] for name in CATALOG_SCHEMAS}
     # c and d need each other through e; b needs c; a needs b and nobody; f stands alone; x has no row.
