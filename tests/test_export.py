@@ -53,6 +53,15 @@ def test_csv_round_trip(spark, out_dir):
     assert text == "\n".join(numbered) + "\n"
 
 
+def test_one_file_in_order_from_many_partitions(spark, out_dir):
+    lines = spark.range(17, 4017, numPartitions=9).selectExpr("id as line_no", "concat('line ', id) as line")
+    export.write_lines(lines.repartition(7), os.path.join(out_dir, "lines"))
+    assert read_single_text(os.path.join(out_dir, "lines")).splitlines() == [f"line {i}" for i in range(17, 4017)]
+    # The file is written as the sorted lines come, so one out of place has to show.
+    with pytest.raises(Exception, match="out of order"):
+        export.write_lines(lines.where("line_no <> 99"), os.path.join(out_dir, "gap"))
+
+
 def test_diagram_quotes_every_id_and_keeps_order(spark, out_dir):
     flat = export.flat_nodes(styled(spark))
     lines = export.diagram_lines(flat).orderBy("line_no").collect()
