@@ -49,13 +49,16 @@ def parsed_once(responses: DataFrame) -> DataFrame:
     return materialize(parsed.withColumn("table_name", F.element_at(_table_of_endpoint(), F.col("endpoint"))))
 
 
-def counted_by_table(spark: SparkSession, parsed: DataFrame) -> DataFrame:
+def counted_by_table(spark: SparkSession, parsed: DataFrame, complete: bool = False) -> DataFrame:
     """The counted responses (latest valid per path) computed once, written partitioned
     by catalog table to the work folder and read back, so each table's rows are one
-    partition-pruned scan instead of a fresh shuffle per table."""
+    partition-pruned scan instead of a fresh shuffle per table. With ``complete``, only
+    those of lists that landed completely."""
     path = new_work_dir(spark, "counted")
+    if complete:
+        parsed = parsed.join(complete_lists(parsed), "base", "left_semi")
     counted = counted_responses(parsed).where(F.col("table_name").isNotNull())
-    counted.write.partitionBy("table_name").parquet(path)
+    counted.write.option("compression", "zstd").partitionBy("table_name").parquet(path)
     # Without any valid response there are no files to take a schema from.
     return spark.read.schema(counted.schema).parquet(path)
 
@@ -129,7 +132,7 @@ def refreshed_tables(spark: SparkSession, stored: Catalog, responses: DataFrame
     workspace page is valid. Returns the new tables and the applied lists per table.
     """
     parsed = parsed_once(responses)
-    counted = counted_by_table(spark, parsed).join(complete_lists(parsed), "base", "left_semi")
+    counted = counted_by_table(spark, parsed, complete=True)
     tables: dict[str, DataFrame] = {}
     applied = None
     for table in CATALOG_TABLES:
@@ -191,7 +194,7 @@ def crawl_changes(spark: SparkSession, stored: Catalog, responses: DataFrame) ->
     the stored rows of the same table and workspace; a failed list compares nothing.
     """
     parsed = parsed_once(responses)
-    counted = counted_by_table(spark, parsed).join(complete_lists(parsed), "base", "left_semi")
+    counted = counted_by_table(spark, parsed, complete=True)
     out = None
     for table, fields in COMPARED_FIELDS.items():
         keys = list(LIST_SCOPE[table])

@@ -57,8 +57,8 @@ def _record(spark: SparkSession, root: str, tables: dict[str, DataFrame], styles
     folder = os.path.join("states", uuid.uuid4().hex)
     catalog, export = (os.path.join(root, folder, part) for part in ("catalog", "export"))
     for name, rows in tables.items():
-        rows.write.parquet(table_path(catalog, name))
-    flat_nodes(styled_nodes(build_nodes(Catalog.load(spark, catalog)), styles)).write.parquet(export)
+        rows.write.option("compression", "zstd").parquet(table_path(catalog, name))
+    flat_nodes(styled_nodes(build_nodes(Catalog.load(spark, catalog)), styles)).write.option("compression", "zstd").parquet(export)
     new = spark.read.schema(EXPORT_DDL).parquet(export)
     if before:
         old = spark.read.schema(EXPORT_DDL).parquet(os.path.join(root, before["folder"], "export"))
