@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tenantmap.operators.history import clean_rows
-from tenantmap.operators.reach import smallest_sources
+from tenantmap.operators.reach import connected_groups
 from tenantmap.session import materialize
 from tenantmap.sources import store
 from tenantmap.streaming.changes import export_rows, marker_stream
@@ -59,10 +59,9 @@ def grouped_links(links: DataFrame, before: DataFrame) -> DataFrame:
     # Links that are new or of a broken group, between the labels of their ends.
     joined = (state.where("component is null and a <> b").join(labels, ["snapshot_ts", "a"])
               .join(labels.select("snapshot_ts", F.col("a").alias("b"), F.col("label").alias("other")), ["snapshot_ts", "b"])
-              .where("label <> other").select(F.struct("snapshot_ts", "label").alias("src"),
-                                              F.struct("snapshot_ts", F.col("other").alias("label")).alias("dst")))
-    pairs = materialize(joined.unionByName(joined.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    least = smallest_sources(pairs, pairs.select(F.col("src").alias("v")).distinct())
+              .where("label <> other").select("snapshot_ts", F.monotonically_increasing_id().alias("n"), F.array("label", "other").alias("ends")))
+    least = connected_groups(joined.select("n", F.explode("ends").alias("label"), "snapshot_ts")
+                             .select("n", F.struct("snapshot_ts", "label").alias("v")))
     joined_labels = least.select("v.snapshot_ts", "v.label", F.col("c.label").alias("least"))
     groups = (labels.join(joined_labels, ["snapshot_ts", "label"], "left")
               .select("snapshot_ts", "a", F.coalesce("least", "label").alias("component")))
