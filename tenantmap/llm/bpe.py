@@ -32,7 +32,7 @@ _LONG = 512
 _LATIN = re.compile("[\\x00-\\u02ff]*")
 _LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+")
 # str.split also cuts at these four control characters, which are no white space in Unicode.
-_SEPARATORS = re.compile("[\\x1c-\\x1f]")
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 
@@ -43,10 +43,26 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Recent:
+    """Values of keys that were asked for lately. Holds about twice ``most`` of them; frequent ones are never forgotten."""
+
+    def __init__(self, most: int):
+        self._most, self._older, self.values = most, {}, {}
+
+    def missing(self, keys: set) -> list:
+        """The keys without a value. ``values`` has those of all others."""
+        if len(self.values) > self._most:
+            self._older, self.values = self.values, {}
+        keys = keys - self.values.keys()
+        again = keys & self._older.keys()
+        self.values.update((k, self._older[k]) for k in again)
+        return list(keys - again)
+
+
 class WordBpe:
     """Codec of one tokenizer file whose words end in a suffix. Encodes to unsigned 32-bit ids."""
 
-    def __init__(self, definition: str, remember: int = 800_000):
+    def __init__(self, definition: str, remember: int = 150_000):
         spec = json.loads(definition)
         model, vocab = spec["model"], spec["model"]["vocab"]
         library = Tokenizer.from_str(definition)
@@ -69,9 +85,7 @@ class WordBpe:
         self._mark = os.path.commonprefix(list(self._special)) if self._special else "\0"
         names = {i: t for t, i in (vocab | self._special).items()}
         self._text = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
-        self._known: dict[str, bytes] = {}
-        self._ids: dict[bytes | int, bytes] = {}
-        self._remember = remember
+        self._known, self._ids = Recent(remember), Recent(remember)  # of words and of their pieces
 
     def _rank_keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Leaf values: merge rank, then position; a value above all others if no merge applies."""
@@ -206,23 +220,20 @@ class WordBpe:
 
     def _learn(self, unknown: list[str]) -> None:
         split = list(map(self._split, unknown))
-        new = list(set().union(*split) - self._ids.keys())
+        new = self._ids.missing(set().union(*split))
         pieces = [p for p in new if isinstance(p, bytes)]
-        self._ids.update(zip(pieces, self.merge(pieces)))
-        self._ids.update((p, p.to_bytes(4, "little")) for p in new if isinstance(p, int))
-        get = self._ids.__getitem__
-        self._known.update(zip(unknown, [get(p[0]) if len(p) == 1 else b"".join(map(get, p)) for p in split]))
+        self._ids.values.update(zip(pieces, self.merge(pieces)))
+        self._ids.values.update((p, p.to_bytes(4, "little")) for p in new if isinstance(p, int))
+        get = self._ids.values.__getitem__
+        self._known.values.update(zip(unknown, [get(p[0]) if len(p) == 1 else b"".join(map(get, p)) for p in split]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers, without added tokens."""
-        if len(self._known) > self._remember:
-            self._known.clear()
-            self._ids.clear()
         # Lower case first makes fewer distinct words; beyond ASCII and for special tokens it could change them.
         texts = [t.lower() if t.isascii() and self._mark not in t else t for t in texts]
-        split = [[w for w in _WHITE.split(t) if w] if _SEPARATORS.search(t) else t.split() for t in texts]
-        self._learn(list(set().union(*split) - self._known.keys()))
-        return [b"".join(map(self._known.__getitem__, ws)) for ws in split]
+        split = [[w for w in _WHITE.split(t) if w] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        self._learn(self._known.missing(set().union(*split)))
+        return [b"".join(map(self._known.values.__getitem__, ws)) for ws in split]
 
     def decode(self, ids: bytes) -> str:
         """Text of ids: the vocabulary has no decoder, so tokens are joined by one space."""

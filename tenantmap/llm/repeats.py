@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tenantmap.llm import words
 from tenantmap.llm.exchange import join_notes, stored
@@ -260,17 +261,21 @@ def _with_spans(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with all columns, its texts without repeated passages; a character that a cut divides goes as a whole."""
-    columns = docs.columns
-    schema = docs.withColumn("doc_id", docs["doc_id"].cast("long")).schema
+    """``docs`` with all columns, its texts without repeated passages; a character that a cut divides goes as a whole.
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words.slices(batches, "text"):
-            kept = [_cut(t, s)[0].decode("utf-8", "ignore") if s else None for t, s in zip(words.texts(part, "text"), part.column("_spans").to_pylist())]
-            new = [k if k is not None else t for k, t in zip(kept, part.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(new, pa.string()) if c == "text" else part.column(c) for c in columns], columns)
-
-    return _with_spans(docs).select(*columns, "_spans").mapInArrow(run, schema)
+    Only texts that lose something go to Python.
+    """
+    @F.arrow_udf(StringType())
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts, spans], ["text", "spans"])
+        return pa.concat_arrays([pa.array([], pa.string()), *(
+            pa.array([_cut(t, s)[0].decode("utf-8", "ignore") if s else None for t, s in zip(words.texts(part, "text"), part.column("spans").to_pylist())], pa.string())
+            for part in words.slices([batch], "text"))])
+
+    found = _with_spans(docs)
+    # Not deterministic for the planner, which would otherwise cut once more for each filter on the text.
+    shorter = cut.asNondeterministic()(F.when(F.col("_spans").isNotNull(), F.col("text")), "_spans")
+    return found.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(shorter)).select(*docs.columns)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:

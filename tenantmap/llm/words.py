@@ -11,15 +11,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that ``column`` holds about ``most`` bytes in each (one row at least)."""
+    """Cut Arrow batches so that ``column`` holds about ``most`` bytes in each (one row at least).
+
+    Sizes come from the batch's own offsets, so only one slice at a time is copied into Python objects.
+    """
     for batch in batches:
-        sizes = np.array([len(x) if x else 0 for x in texts(batch, column)], np.int64)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
         group = np.cumsum(sizes) // most
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
@@ -41,6 +45,7 @@ def number_words(docs: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]
         found = text.split()
         counts[i] = len(found)
         parts.append(np.fromiter(map(codes.__getitem__, found), np.int64, len(found)))
+    codes.default_factory = None  # it refers to the dictionary, which would stay in memory with all words until a garbage collection
     return (np.concatenate(parts) if parts else np.zeros(0, np.int64)), counts, list(codes)
 
 

@@ -3,20 +3,23 @@
 All texts and vectors here are made up for the tests.
 """
 
+import gc
 import hashlib
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tenantmap.llm import alignment, negatives, passages
+from tenantmap.llm import alignment, negatives, passages, repeats, words
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 FILES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -130,3 +133,35 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, out_dir):
     assert {r["doc_id"] for r in docs.collect()} == set(range(12))
     packed = corpus_pipeline.run(spark, out_dir).collect()
     assert {r["doc_id"] for r in packed} == set(range(12))
+
+
+def test_slices_copy_no_texts():
+    batch = pa.RecordBatch.from_arrays([pa.array([None, *["é" * 500_000] * 40])], ["text"])
+    held = pa.total_allocated_bytes()
+    tracemalloc.start()
+    parts = words.slices([batch], "text", most=10_000_000)
+    first = next(parts)
+    peak, more = tracemalloc.get_traced_memory()[1], pa.total_allocated_bytes() - held
+    tracemalloc.stop()
+    assert peak + more < 1_000_000
+    assert [p.num_rows for p in (first, *parts)] == [10, 10, 10, 10, 1]
+
+
+def test_numbered_words_are_freed_at_once():
+    text = " ".join(map(str, range(100_000))).encode()
+    gc.disable()
+    tracemalloc.start()
+    for _ in range(3):
+        words.number_words([text])
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    gc.enable()
+    assert left < 1_000_000
+
+
+def test_cut_texts_keep_their_rows(spark):
+    passage = "".join(f"word{i} " for i in range(60))
+    rows = [(1, "é" + passage + "one", "a"), (2, passage + "two", None), (3, "unlike the others", "c"), (None, None, "d")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string, spans string")).where("text is null or text <> ''")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(1, "éone", "a"), (2, "two", None), (3, "unlike the others", "c"), (None, None, "d")], key=str)
