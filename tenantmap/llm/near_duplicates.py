@@ -124,23 +124,28 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b"))
 
 
-def _leaders(members: DataFrame, sketches: DataFrame) -> DataFrame:
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` whose sketches allow the similarity. Sketches are large, so they are joined to pairs and not to buckets."""
+    side = lambda x: sketches.select(F.col("doc").alias(x), F.col("sketch").alias(f"{x}_sketch"))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
     """Every document with the leader of its buckets that meets most others: one pair a document, however many buckets the two share."""
     first = members.groupBy("bucket").agg(F.min(F.struct((-F.col("met")).alias("order"), F.col("doc").alias("b"))).alias("lead"))
-    pairs = (members.select("bucket", F.col("doc").alias("a")).join(first, "bucket").where(F.col("a") != F.col("lead.b"))
-             .groupBy("a").agg(F.min("lead").alias("lead")).select("a", "lead.b"))
-    side = lambda x: sketches.select(F.col("doc").alias(x), F.col("sketch").alias(f"{x}_sketch"))
-    return pairs.join(side("a"), "a").join(side("b"), "b")
+    return (members.select("bucket", F.col("doc").alias("a")).join(first, "bucket").where(F.col("a") != F.col("lead.b"))
+            .groupBy("a").agg(F.min("lead").alias("lead")).select("a", "lead.b"))
 
 
 def _side(members: DataFrame, name: str, *more: str) -> DataFrame:
     """Bucket members as one side of a pair: ``name`` is the document, and prefixes the other columns."""
-    return members.select("bucket", F.col("doc").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("sketch", "component", *more)))
+    return members.select("bucket", F.col("doc").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("component", *more)))
 
 
 def _stars(members: DataFrame) -> DataFrame:
     """The members of each bucket with one of them, where the two are not connected yet."""
-    first = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "sketch", "component"))
+    first = F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "component"))
     leaders = members.groupBy("bucket").agg(first.alias("r")).select("bucket", "r.*")
     return _side(members, "a").join(_side(leaders, "b"), "bucket").where("a_component <> b_component")
 
@@ -149,11 +154,12 @@ def _rest(members: DataFrame, bands: DataFrame) -> DataFrame:
     """Every pair of a bucket that is not connected yet, once: in the first band that the two share.
 
     Both sides of the join work out the largest component, so equal sizes are told apart by id.
+    There can be many pairs, so each side brings its sketch, but only for buckets that need it.
     """
     sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts")).where("parts > 1")
     members = members.join(split, "bucket").join(bands, "doc")
-    return (_side(members, "a", "main", "bands").join(_side(members.where("component <> main"), "b", "bands"), "bucket")
+    return (_side(members, "a", "main", "bands", "sketch").join(_side(members.where("component <> main"), "b", "bands", "sketch"), "bucket")
             .where("a_component <> b_component and (a_component = a_main or a < b)")
             .where(F.get(F.array_intersect("a_bands", "b_bands"), F.lit(0)) == F.col("bucket")))
 
@@ -170,26 +176,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min(F.struct("doc_id", "bands", "sketch")).alias("r")).select("same", F.col("r.doc_id").alias("doc"), "r.bands", "r.sketch"))
     banded = classes.select("doc", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    joined = stored(banded.join(shared, "bucket"), "buckets")
+    members = stored(banded.join(shared, "bucket"), "buckets")
     # The document that meets most others is the likely origin of its copies, and leads its buckets first.
-    wanted = stored(joined.groupBy("doc").agg(F.sum("n").alias("met")), "candidates")
-    members = materialize(joined.select("bucket", "doc").join(wanted, "doc").join(classes.select("doc", "sketch"), "doc"))
+    wanted = stored(members.groupBy("doc").agg(F.sum("n").alias("met")), "candidates")
+    sketches = stored(join_notes(classes.select("doc", "bands", "sketch"), wanted.select("doc"), "doc", "inner", "8"), "sketches")
     texts = docs.select(docs["doc_id"].cast("long").alias("doc"), "text")
     sets = stored(_full_sets(join_notes(texts, wanted.select("doc"), "doc", "inner", "8"), width), "shingles")
-    links, labels = None, wanted.select("doc", F.col("doc").alias("component"))
+    labels = None
     for turn in ("leaders", "stars", "rest"):
-        if turn == "leaders":
-            pairs = _leaders(members, classes)
+        if labels is None:
+            pairs = _likely(_leaders(join_notes(members, wanted, "doc", "inner", "16")), sketches, percent)
         else:
-            open_ = members.join(labels, "doc")
-            pairs = _stars(open_) if turn == "stars" else _rest(open_, classes.select("doc", "bands"))
-        pairs = pairs.where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
+            open_ = join_notes(members.select("bucket", "doc"), labels, "doc", "left", "16").withColumn("component", F.coalesce("component", "doc"))
+            if turn == "stars":
+                pairs = _likely(_stars(open_), sketches, percent)
+            else:
+                pairs = _rest(open_, sketches).where(_may_link(F.col("a_sketch"), F.col("b_sketch"), percent))
         new = materialize(_confirmed(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), sets, percent))
-        if links is not None and new.isEmpty():
-            continue
-        links = new if links is None else links.unionByName(new)
-        found = connected_components(links)
-        labels = wanted.join(found.withColumnRenamed("id", "doc"), "doc", "left").select("doc", F.coalesce("component", "doc").alias("component"))
+        if labels is not None:
+            if new.isEmpty():
+                continue
+            # A link to the smallest id stands for all earlier links of a document.
+            new = new.unionByName(labels.where("doc <> component").select(F.col("doc").alias("a"), F.col("component").alias("b")))
+        labels = connected_components(new).withColumnRenamed("id", "doc")
     classes = classes.select("same", "doc").join(labels, "doc", "left").select("same", F.coalesce("component", "doc").alias("component"))
     component = F.coalesce("component", "doc_id")
     return signed.select("doc_id", "n_shingles", "same").join(classes, "same", "left").select(
