@@ -219,18 +219,33 @@ class WordBpe:
         return out
 
     def _learn(self, unknown: list[str]) -> None:
-        split = list(map(self._split, unknown))
-        new = self._ids.missing(set().union(*split))
+        plain, letters, mixed = [], [], []
+        for word in unknown:
+            low = word.lower()
+            if low.isalpha() and (word.isascii() or _LATIN.fullmatch(word)):  # one piece
+                plain.append(word)
+                letters.append(low.encode())
+            else:
+                mixed.append(word)
+        split = list(map(self._split, mixed))
+        new = self._ids.missing(set(letters).union(*split))
         pieces = [p for p in new if isinstance(p, bytes)]
         self._ids.values.update(zip(pieces, self.merge(pieces)))
         self._ids.values.update((p, p.to_bytes(4, "little")) for p in new if isinstance(p, int))
         get = self._ids.values.__getitem__
-        self._known.values.update(zip(unknown, [get(p[0]) if len(p) == 1 else b"".join(map(get, p)) for p in split]))
+        self._known.values.update(zip(plain, map(get, letters)))
+        self._known.values.update(zip(mixed, [b"".join(map(get, p)) for p in split]))
+
+    def _lower(self, text: str) -> str:
+        """Lower case makes fewer distinct words. Special tokens, other scripts and letters that become two could change, and stay."""
+        if self._mark in text or not (text.isascii() or _LATIN.fullmatch(text)):
+            return text
+        low = text.lower()
+        return low if len(low) == len(text) else text
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers, without added tokens."""
-        # Lower case first makes fewer distinct words; beyond ASCII and for special tokens it could change them.
-        texts = [t.lower() if t.isascii() and self._mark not in t else t for t in texts]
+        texts = list(map(self._lower, texts))
         split = [[w for w in _WHITE.split(t) if w] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
         self._learn(self._known.missing(set().union(*split)))
         return [b"".join(map(self._known.values.__getitem__, ws)) for ws in split]
