@@ -27,13 +27,66 @@ _NONE = np.int64(1 << 62)
 _POSITION_BITS = 24
 _AT = (1 << _POSITION_BITS) - 1
 _LONG = 512
-# The vocabulary's own split rule, for lower-case words of characters below U+0300 (which are
-# in composed form already); other words go through the tokenizer file's own steps.
-_LATIN = re.compile("[\\x00-\\u02ff]*")
-_LATIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_\xb2\xb3\xb9\xbc-\xbe]+|[\d\xb2\xb3\xb9\xbc-\xbe]|[\W_]+")
+# Characters that are in composed form already: those below U+0300, and dashes, quotation marks and dots.
+# The lower case of two letters lies elsewhere.
+_LATIN = re.compile("[\\x00-\\u0239\\u023b-\\u023d\\u023f-\\u02ff\\u2010-\\u2027]*")
 # str.split also cuts at these four control characters, which are no white space in Unicode.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
+_SPACE, _LETTER, _DIGIT, _SIGN = range(4)
+# The endings after an apostrophe: those of one letter, then the first and second letters of the others.
+_ENDINGS = [np.array(list(map(ord, letters)), np.uint16) for letters in ("stmd", "rvl", "eel")]
+
+
+def _kinds() -> np.ndarray:
+    """The kind of each character that ``_LATIN`` allows, as the vocabulary's own split rule tells them apart."""
+    kinds = np.full(0x2028, _SIGN, np.uint8)
+    for c in map(chr, range(0x300)):
+        if _WHITE.match(c):
+            kinds[ord(c)] = _SPACE
+        elif c.isalpha():
+            kinds[ord(c)] = _LETTER
+        elif c.isnumeric():
+            kinds[ord(c)] = _DIGIT
+    return kinds
+
+
+_KINDS = _kinds()
+
+
+def latin_pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts in order, as UTF-8, and the number of each text's first one (and of the end).
+
+    A piece is a run of letters, a digit, a run of signs, or one of the endings 's 't 're 've 'm 'll 'd
+    whose apostrophe follows no other sign. Texts are in lower case and hold characters of ``_LATIN`` only.
+    """
+    chars = np.frombuffer("\n".join([*texts, ""]).encode("utf-16-le"), np.uint16)
+    kinds = _KINDS[chars]
+    begins = kinds == _DIGIT
+    begins[:1] = True
+    begins[1:] |= kinds[1:] != kinds[:-1]
+    marks = np.flatnonzero((chars == ord("'")) & begins)  # a line end follows every text
+    one = chars[marks + 1]
+    two = chars[np.minimum(marks + 2, len(chars) - 1)]
+    short = np.isin(one, _ENDINGS[0])
+    long = ((one[:, None] == _ENDINGS[1]) & (two[:, None] == _ENDINGS[2])).any(axis=1)
+    begins[marks[short | long] + 1] = False
+    begins[marks[short] + 2] = True
+    begins[marks[long] + 3] = True
+    shown = kinds != _SPACE
+    begins &= shown
+    texts_at = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    first = np.searchsorted(np.flatnonzero(begins), texts_at)
+    chars, begins = chars[shown], begins[shown]
+    starts = np.append(np.flatnonzero(begins), len(chars))
+    if len(chars) and chars.max() > 127:
+        sizes = 1 + (chars > 0x7f).astype(np.int64) + (chars > 0x7ff)
+        starts = np.append(0, np.cumsum(sizes))[starts]
+        data = chars.tobytes().decode("utf-16-le").encode()
+    else:
+        data = chars.astype(np.uint8).tobytes()
+    buffers = [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers), first
 
 
 def _byte_characters() -> list[str]:
@@ -85,7 +138,7 @@ class WordBpe:
         self._mark = os.path.commonprefix(list(self._special)) if self._special else "\0"
         names = {i: t for t, i in (vocab | self._special).items()}
         self._text = np.array([names.get(i, "") for i in range(max(names) + 1)], object)
-        self._known, self._ids = Recent(remember), Recent(remember)  # of words and of their pieces
+        self._known, self._ids = Recent(remember), Recent(2 * remember)  # of words in other scripts and of all pieces
 
     def _rank_keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Leaf values: merge rank, then position; a value above all others if no merge applies."""
@@ -212,43 +265,54 @@ class WordBpe:
         for part in self._cut.split(word) if self._cut and self._mark in word else (word,):
             if part in self._special:
                 out.append(self._special[part])
-            elif part.isascii() or _LATIN.fullmatch(part):
-                out += map(str.encode, _LATIN_PIECES.findall(part.lower()))
             elif part:
                 out += [bytes(map(self._byte_of.__getitem__, p)) for p, _ in self._pieces(self._normalize(part))]
         return out
 
-    def _learn(self, unknown: list[str]) -> None:
-        plain, letters, mixed = [], [], []
-        for word in unknown:
-            low = word.lower()
-            if low.isalpha() and (word.isascii() or _LATIN.fullmatch(word)):  # one piece
-                plain.append(word)
-                letters.append(low.encode())
-            else:
-                mixed.append(word)
-        split = list(map(self._split, mixed))
-        new = self._ids.missing(set(letters).union(*split))
-        pieces = [p for p in new if isinstance(p, bytes)]
+    def _learn(self, unknown: list[bytes | int]) -> None:
+        pieces = [p for p in unknown if isinstance(p, bytes)]
         self._ids.values.update(zip(pieces, self.merge(pieces)))
-        self._ids.values.update((p, p.to_bytes(4, "little")) for p in new if isinstance(p, int))
-        get = self._ids.values.__getitem__
-        self._known.values.update(zip(plain, map(get, letters)))
-        self._known.values.update(zip(mixed, [b"".join(map(get, p)) for p in split]))
+        self._ids.values.update((p, p.to_bytes(4, "little")) for p in unknown if isinstance(p, int))
+
+    def _encode_words(self, texts: list[str]) -> list[bytes]:
+        """Ids of any texts. Each distinct word takes the tokenizer file's own steps."""
+        split = [[w for w in _WHITE.split(t) if w] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
+        if new := self._known.missing(set().union(*split)):
+            pieces = list(map(self._split, new))
+            if unknown := self._ids.missing(set().union(*pieces)):
+                self._learn(unknown)
+            self._known.values.update(zip(new, (b"".join(map(self._ids.values.__getitem__, p)) for p in pieces)))
+        return [b"".join(map(self._known.values.__getitem__, ws)) for ws in split]
 
-    def _lower(self, text: str) -> str:
-        """Lower case makes fewer distinct words. Special tokens, other scripts and letters that become two could change, and stay."""
+    def _lower(self, text: str) -> str | None:
+        """The text in lower case if its pieces can be told by the kinds of its characters.
+
+        None if it may hold a special token, has other characters, or letters that become two.
+        """
         if self._mark in text or not (text.isascii() or _LATIN.fullmatch(text)):
-            return text
+            return None
         low = text.lower()
-        return low if len(low) == len(text) else text
+        return low if len(low) == len(text) else None
+
+    def _encode_latin(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts from :meth:`_lower`. Arrow numbers their pieces, so that only distinct ones become Python objects."""
+        pieces, first = latin_pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if unknown := self._ids.missing(set(distinct)):
+            self._learn(unknown)
+        ids = pa.array([self._ids.values[p] for p in distinct], pa.large_binary()).take(coded.indices)
+        _, ends, packed = ids.buffers()
+        at = np.frombuffer(ends, np.int64)[first].tolist() if len(ids) else [0] * len(first)
+        packed = memoryview(packed or b"")
+        return [bytes(packed[a:b]) for a, b in zip(at, at[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of whole texts as little-endian unsigned 32-bit integers, without added tokens."""
-        texts = list(map(self._lower, texts))
-        split = [[w for w in _WHITE.split(t) if w] if any(c in t for c in _SEPARATORS) else t.split() for t in texts]
-        self._learn(self._known.missing(set().union(*split)))
-        return [b"".join(map(self._known.values.__getitem__, ws)) for ws in split]
+        lower = list(map(self._lower, texts))
+        latin = iter(self._encode_latin([t for t in lower if t is not None]))
+        other = iter(self._encode_words([t for t, low in zip(texts, lower) if low is None]))
+        return [next(other if low is None else latin) for low in lower]
 
     def decode(self, ids: bytes) -> str:
         """Text of ids: the vocabulary has no decoder, so tokens are joined by one space."""
