@@ -17,10 +17,11 @@ import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, count
+from itertools import accumulate, chain, count, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
 from tenantmap.llm import words
+from tenantmap.llm.bpe import Recent
 from tenantmap.llm.exchange import join_counted, stored
 
 # The split rule of byte-level vocabularies.
@@ -50,7 +52,7 @@ NOTHING = Aligned([], [], [], [], [])
 
 
 class Word(NamedTuple):
-    """How many ids of either tokenizer a word has, its groups as decimal ids (``a1,a2|b1;a3|b2,b3``) and its linked pairs."""
+    """How many ids of either tokenizer a word has, its groups as decimal ids (``a1,a2|b1;a3|b2,b3;``) and its linked pairs."""
 
     n_first: int
     n_second: int
@@ -73,8 +75,10 @@ class TokenizerPair:
         self.second_bytes = [bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         # Both tokenizers start anew at a space between words, if no piece holds a space after something else.
         self._apart = not any("▁" in p.lstrip("▁") for p in pieces)
-        self._known: dict[str, Word | None] = {}
-        self._remember = remember
+        self._known = Recent(remember // 2)
+        # The decimal ids of either tokenizer inside a group, then at the end of their side of it.
+        self._first_text, self._second_text = (np.array([[f"{i}{mark}" for i in range(n)] for mark in marks], object)
+                                               for n, marks in ((max(self.first_bytes) + 1, ",|"), (len(pieces), ",;")))
 
     def align(self, text: str) -> Aligned | None:
         """Align a text that starts with a space; None if one of the tokenizers changes its bytes."""
@@ -91,17 +95,18 @@ class TokenizerPair:
         found = self.align(" " + " ".join(words))
         if not found:
             return None
-        first, second, ends, cuts, others = found
-        out, k, a, b = [], 0, 0, 0
-        for end in accumulate(len(w.encode()) + 1 for w in words):
-            groups, links, start = [], [], (a, b)
-            while not links or ends[k - 1] < end:
-                c, d = cuts[k], others[k]
-                groups.append(f"{','.join(map(str, first[a:c]))}|{','.join(map(str, second[b:d]))}")
-                links.append(first[c - 1] << _PAIR | second[d - 1])
-                a, b, k = c, d, k + 1
-            out.append(Word(a - start[0], b - start[1], ";".join(groups), links))
-        return out
+        first, second, ends, cuts, others = (np.array(numbers, np.int64) for numbers in found)
+        # Each group's ids of the first list are followed by those of the second.
+        ids = np.empty(len(first) + len(second), object)
+        for side, text, cut, before in ((first, self._first_text, cuts, np.append(0, others[:-1])), (second, self._second_text, others, cuts)):
+            closes = np.zeros(len(side), np.int64)
+            closes[cut - 1] = 1
+            ids[np.arange(len(side)) + np.repeat(before, np.diff(cut, prepend=0))] = text[closes, side]
+        ids, links = ids.tolist(), (first[cuts - 1] << _PAIR | second[others - 1]).tolist()
+        last = np.searchsorted(ends, np.cumsum([len(w.encode()) + 1 for w in words]))  # the group that ends each word
+        id_cuts, link_cuts = [0, *(cuts + others)[last].tolist()], [0, *(last + 1).tolist()]
+        return list(map(Word, np.diff(cuts[last], prepend=0).tolist(), np.diff(others[last], prepend=0).tolist(),
+                        ["".join(ids[a:b]) for a, b in pairwise(id_cuts)], [links[a:b] for a, b in pairwise(link_cuts)]))
 
     def words(self, texts: list[str | None]) -> Iterator[list[Word]]:
         """Each text as its aligned words in order; none where there is no text or a tokenizer changes its bytes.
@@ -109,10 +114,8 @@ class TokenizerPair:
         Words are cut at single spaces. A text with other white space beside a space is one word.
         """
         split = [t.split(" ") if t else [] for t in texts]
-        if len(self._known) > self._remember:
-            self._known = {}
-        known = self._known
-        new = list(set(chain.from_iterable(split)) - known.keys())
+        new = self._known.missing(set(chain.from_iterable(split)))
+        known = self._known.values
         alone = [w for w in new if not self._apart or not w or w[0].isspace() or w[-1].isspace()]
         known.update(dict.fromkeys(alone))
         plain = list(set(new).difference(alone))
@@ -173,10 +176,10 @@ def alignment_report(docs: DataFrame, byte_level_file: str, piece_file: str) ->
         for part in words.slices(batches, "text", SLICE_BYTES):
             rows = []
             for found in pair.words(part.column("text").to_pylist()):
-                links = Counter(chain.from_iterable(w.links for w in found))
-                digest = hashlib.sha256(";".join(w.groups for w in found).encode()).hexdigest() if found else ""
-                rows.append((sum(w.n_first for w in found), sum(w.n_second for w in found), sum(len(w.links) for w in found),
-                             digest, list(links), list(links.values())))
+                n_first, n_second, groups, linked = zip(*found) if found else [()] * 4
+                links = Counter(chain.from_iterable(linked))
+                digest = hashlib.sha256("".join(groups)[:-1].encode()).hexdigest() if found else ""
+                rows.append((sum(n_first), sum(n_second), links.total(), digest, list(links), list(links.values())))
             kinds = [pa.int64()] * 3 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, zip(*rows), kinds)], names)
 
